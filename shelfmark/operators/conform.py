@@ -110,7 +110,10 @@ def conform_rest(rest: DataFrame) -> DataFrame:
     recency = [F.col(c).alias(f"_by_{c}") for c in REST_RECENCY]
     mapping = rest_mapping()
     projected = rest.select(*[mapping[c].alias(c) for c in MASTER_COLUMNS], *recency)
-    latest = latest_per_key(projected, "mal_id", [f"_by_{c}" for c in REST_RECENCY])
+    # Records fetched at the same instant of the same page are ordered by their
+    # conformed values, so the choice between them is the same on every run.
+    order = [f"_by_{c}" for c in REST_RECENCY] + [c for c in MASTER_COLUMNS if c != "mal_id"]
+    latest = latest_per_key(projected, "mal_id", order)
     return align_schema(latest, {c: F.col(c) for c in MASTER_COLUMNS})
 
 

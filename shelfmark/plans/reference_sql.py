@@ -61,21 +61,28 @@ GRAPH_STUDIOS = (
     "ELSE ['Unknown'] END"
 )
 
+REST_TIE_ORDER = ", ".join(
+    f"r_{c} DESC NULLS LAST"
+    for c in "title title_english release_year score episodes duration favorites type status genres source season studios themes rank rating".split()
+)
+
 CONFORMED = f"""
-rest_latest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY mal_id ORDER BY fetched_at DESC, crawl_id DESC, page DESC) AS rn
-    FROM rest_records) WHERE rn = 1
-),
-r AS (
+r_all AS (
   SELECT mal_id AS r_mal_id, trim(title, ' ') AS r_title, trim(title_english, ' ') AS r_title_english,
     {REST_RELEASE_YEAR} AS r_release_year,
     score AS r_score, CAST(episodes AS DOUBLE) AS r_episodes, duration AS r_duration,
     CAST(members AS DOUBLE) AS r_favorites, type AS r_type, CAST(NULL AS VARCHAR) AS r_status,
     list_transform(genres, lambda x: x.name) AS r_genres, source AS r_source, season AS r_season,
     list_transform(studios, lambda x: x.name) AS r_studios, list_transform(themes, lambda x: x.name) AS r_themes,
-    CAST(rank AS DOUBLE) AS r_rank, rating AS r_rating, true AS in_r
-  FROM rest_latest
+    CAST(rank AS DOUBLE) AS r_rank, rating AS r_rating, true AS in_r,
+    fetched_at AS by_fetched_at, crawl_id AS by_crawl_id, page AS by_page
+  FROM rest_records
+),
+r AS (
+  SELECT * EXCLUDE (rn, by_fetched_at, by_crawl_id, by_page) FROM (
+    SELECT *, row_number() OVER (PARTITION BY r_mal_id ORDER BY by_fetched_at DESC, by_crawl_id DESC, by_page DESC,
+      {REST_TIE_ORDER}) AS rn
+    FROM r_all) WHERE rn = 1
 ),
 g AS (
   SELECT idMal AS g_mal_id, trim(COALESCE(title.romaji, title.english), ' ') AS g_title,
