@@ -26,11 +26,9 @@ def _norm(v, places: int):
             return "NaN"
         return round(v, places)
     if isinstance(v, dict):
-        return tuple((k, _norm(x, places)) for k, x in v.items())
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, places)) for k, x in v.asDict().items())
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None) if v.utcoffset() is None else (v - v.utcoffset()).replace(tzinfo=None)
     return v
