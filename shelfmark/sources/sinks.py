@@ -1,11 +1,12 @@
 """Write tables: versioned Parquet publishing and the one-file CSV sample.
 
-A published table lives under a root folder as one sub-folder per version,
-named so that versions sort by write time. A version becomes visible only once
-Spark's committer has written its ``_SUCCESS`` marker, so readers always see a
-complete table and a new version replaces the old one atomically. Nothing is
-ever deleted: a failed write leaves an invisible, partial folder behind, and
-old versions stay readable until an operator retires them.
+A published table lives under a root folder: each write goes to a fresh
+version folder under ``data/``, and only after Spark has committed it is a
+one-row commit record written under ``commits/``. Readers take the newest
+committed version, so they always see a complete table and a new version
+replaces the old one atomically. Nothing is ever deleted: a failed write
+leaves an uncommitted folder nobody reads, and old versions stay readable
+until an operator retires them.
 """
 
 from __future__ import annotations
@@ -17,30 +18,40 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-SUCCESS_MARKER = "_SUCCESS"
+COMMIT_SCHEMA = "version string, path string, rows bigint"
+
+
+def new_version_name() -> str:
+    """A fresh version name that sorts by write time."""
+    now = time.time()
+    return time.strftime("v%Y%m%dT%H%M%S", time.gmtime(now)) + f"{int(now * 1000) % 1000:03d}-{uuid.uuid4().hex[:12]}"
 
 
 def new_version_path(root: str) -> str:
-    """A fresh, time-ordered version folder under ``root``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
-    return os.path.join(root, f"v{stamp}-{uuid.uuid4().hex[:12]}")
+    """A fresh, time-ordered folder under ``root``."""
+    return os.path.join(root, new_version_name())
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders under ``root``, oldest first (empty when none)."""
+    """Paths of the committed versions under ``root``, oldest first (empty when none)."""
     try:
-        markers = (
-            spark.read.format("binaryFile")
-            .load(os.path.join(root, "v*", SUCCESS_MARKER))
-            .select("path")
+        rows = (
+            spark.read.schema(COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(os.path.join(root, "commits"))
+            .select("version", "path")
             .collect()
         )
-    except Exception as err:  # an absent root has no versions
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except Exception as err:
+        if _missing(err):
             return []
         raise
-    folders = sorted({r.path.rsplit("/", 1)[0] for r in markers})
-    return folders
+    return [r.path for r in sorted(rows, key=lambda r: r.version)]
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -58,16 +69,21 @@ def publish_parquet(
     """Write ``df`` as a new committed version under ``root``; return (path, row count).
 
     The row count is observed while writing, so the data is computed once.
-    A failed write raises.
+    A failed write raises and leaves no commit record.
     """
+    spark = df.sparkSession
     obs = Observation(name)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    path = new_version_path(root)
+    version = new_version_name()
+    path = os.path.join(root, "data", version)
     writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return path, int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    record = spark.createDataFrame([(version, path, rows)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "commits", version))
+    return path, rows
 
 
 def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame:
