@@ -36,6 +36,10 @@ MAX_INLINE_ALLOWLIST = 10_000
 REST_RECENCY = ("fetched_at", "crawl_id", "page")
 
 
+def _typed(expr: Column, dtype) -> Column:
+    return expr.try_cast(dtype) if _needs_try(dtype) else expr.cast(dtype)
+
+
 def align_schema(df: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
     """Select master columns in master order, cast to master types.
 
@@ -48,7 +52,7 @@ def align_schema(df: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
         if expr is None:
             cols.append(F.lit(None).cast(dtype).alias(name))
         else:
-            cols.append(expr.try_cast(dtype).alias(name) if _needs_try(dtype) else expr.cast(dtype).alias(name))
+            cols.append(_typed(expr, dtype).alias(name))
     return df.select(*cols)
 
 
@@ -107,14 +111,16 @@ def rest_mapping() -> dict[str, Column]:
 
 def conform_rest(rest: DataFrame) -> DataFrame:
     """REST records in master shape, one row per catalog id: the newest fetch wins."""
-    recency = [F.col(c).alias(f"_by_{c}") for c in REST_RECENCY]
     mapping = rest_mapping()
-    projected = rest.select(*[mapping[c].alias(c) for c in MASTER_COLUMNS], *recency)
+    recency = [f"_by_{c}" for c in REST_RECENCY]
+    projected = rest.select(
+        *[_typed(mapping[c], MASTER_TYPES[c]).alias(c) for c in MASTER_COLUMNS],
+        *[F.col(c).alias(f"_by_{c}") for c in REST_RECENCY],
+    )
     # Records fetched at the same instant of the same page are ordered by their
     # conformed values, so the choice between them is the same on every run.
-    order = [f"_by_{c}" for c in REST_RECENCY] + [c for c in MASTER_COLUMNS if c != "mal_id"]
-    latest = latest_per_key(projected, "mal_id", order)
-    return align_schema(latest, {c: F.col(c) for c in MASTER_COLUMNS})
+    order = recency + [c for c in MASTER_COLUMNS if c != "mal_id"]
+    return latest_per_key(projected, "mal_id", order).drop(*recency)
 
 
 def latest_rest_record(rest: DataFrame) -> DataFrame:

@@ -39,83 +39,112 @@ def prefix_columns(df: DataFrame, prefix: str, columns=MASTER_COLUMNS) -> DataFr
     return df.selectExpr(*[f"`{c}` AS `{prefix}_{c}`" for c in columns], f"true AS `_in_{prefix}`")
 
 
-def _layout(present: tuple[str, ...], emit: tuple[str, ...] = SOURCES) -> list:
-    """Every joined column in canonical order; sources not in ``present`` become typed NULLs.
+def _cols(present: dict[str, str], emit: tuple[str, ...] = SOURCES) -> str:
+    """Select list of the joined columns of ``emit`` in canonical order.
 
-    Building each part of the join with the same explicit column list lets the
-    parts be unioned by position without asking Spark for their schemas.
+    ``present`` maps a source to the relation that supplies its columns; other
+    sources become typed NULLs and a false presence flag. Every part of the
+    join uses this one order, so the parts are unioned by position.
     """
     cols = []
     for s in emit:
         for name in MASTER_COLUMNS:
             col = f"{s}_{name}"
-            cols.append(f"`{col}`" if s in present else f"CAST(NULL AS {MASTER_TYPES[name].simpleString()}) AS `{col}`")
+            if s in present:
+                cols.append(f"{present[s]}.`{col}`")
+            else:
+                cols.append(f"CAST(NULL AS {MASTER_TYPES[name].simpleString()}) AS `{col}`")
     for s in emit:
         flag = f"_in_{s}"
-        cols.append(f"COALESCE(`{flag}`, false) AS `{flag}`" if s in present else f"false AS `{flag}`")
-    return cols
+        cols.append(f"COALESCE({present[s]}.{flag}, false) AS {flag}" if s in present else f"false AS {flag}")
+    return ", ".join(cols)
 
 
-def _keyed(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with a key and those without."""
-    return df.where(F.col(key).isNotNull()), df.where(F.col(key).isNull())
+def _source(view: str, prefix: str) -> str:
+    cols = ", ".join(f"`{c}` AS `{prefix}_{c}`" for c in MASTER_COLUMNS)
+    return f"SELECT {cols}, true AS _in_{prefix} FROM {{{view}}}"
 
 
-def join_sources(rest: DataFrame, graph: DataFrame, csv: DataFrame) -> DataFrame:
-    """Side-by-side rows of the full outer join of the three conformed sources.
-
-    Columns: ``r_*``, ``g_*``, ``c_*`` for every master column (NULL when that
-    source gave the row no record) and ``_in_r``, ``_in_g``, ``_in_c`` flags.
+def _joined_ctes() -> str:
+    """CTEs ending in ``joined``: the full outer join of the sources as disjoint parts.
 
     Each full join is written as two disjoint parts: the keyed rows of the
     side that may repeat a key with their matches (a left outer join, so
     adaptive execution can split a hot key), plus the other side's rows whose
-    key nobody matched (an anti join against distinct keys). NULL keys never
-    match and bypass the joins.
+    key nobody matched (an anti join against distinct keys, combined per task
+    before the shuffle). NULL keys never match and bypass the joins.
     """
-    r_keyed, r_nokey = _keyed(prefix_columns(rest, "r"), "r_mal_id")
-    g_keyed, g_nokey = _keyed(prefix_columns(graph, "g"), "g_mal_id")
-    c_keyed, c_nokey = _keyed(prefix_columns(csv, "c"), "c_mal_id")
-    g_keys = g_keyed.select(F.col("g_mal_id").alias("_k")).distinct()
-    r_keys = r_keyed.select(F.col("r_mal_id").alias("_k")).distinct()
-    rg_keys = r_keys.union(g_keys).distinct()
-
-    # REST holds a key at most once; GraphQL may repeat it, so GraphQL rows drive the join.
-    g_with_r = g_keyed.join(r_keyed, F.col("g_mal_id") == F.col("r_mal_id"), "left")
-    r_alone = r_keyed.join(g_keys, F.col("r_mal_id") == F.col("_k"), "left_anti")
-    rg_cols = ("r", "g")
-    rg = g_with_r.selectExpr(*_layout(rg_cols, rg_cols)).union(r_alone.selectExpr(*_layout(("r",), rg_cols)))
-    rg = rg.withColumn("_key", F.coalesce(F.col("r_mal_id"), F.col("g_mal_id")))
-
-    rgc = rg.join(c_keyed, F.col("_key") == F.col("c_mal_id"), "left").selectExpr(*_layout(SOURCES))
-    c_alone = c_keyed.join(rg_keys, F.col("c_mal_id") == F.col("_k"), "left_anti").selectExpr(*_layout(("c",)))
-    return (
-        rgc.union(c_alone)
-        .union(r_nokey.selectExpr(*_layout(("r",))))
-        .union(g_nokey.selectExpr(*_layout(("g",))))
-        .union(c_nokey.selectExpr(*_layout(("c",))))
-    )
-
-
-def priority_merge(joined: DataFrame) -> DataFrame:
-    """Master rows from joined source columns: first non-NULL per column, consensus score, defaults."""
+    rg = ("r", "g")
+    return f"""
+r AS ({_source("rest", "r")}),
+g AS ({_source("graph", "g")}),
+c AS ({_source("csv", "c")}),
+rk AS (SELECT * FROM r WHERE r_mal_id IS NOT NULL),
+gk AS (SELECT * FROM g WHERE g_mal_id IS NOT NULL),
+ck AS (SELECT * FROM c WHERE c_mal_id IS NOT NULL),
+g_keys AS (SELECT DISTINCT g_mal_id AS _k FROM gk),
+rg_keys AS (SELECT DISTINCT _k FROM (SELECT r_mal_id AS _k FROM rk UNION ALL SELECT _k FROM g_keys)),
+rg AS (
+  SELECT {_cols({"r": "rk", "g": "gk"}, rg)}, COALESCE(rk.r_mal_id, gk.g_mal_id) AS _key
+  FROM gk LEFT JOIN rk ON gk.g_mal_id = rk.r_mal_id
+  UNION ALL
+  SELECT {_cols({"r": "rk"}, rg)}, rk.r_mal_id AS _key
+  FROM rk LEFT ANTI JOIN g_keys ON rk.r_mal_id = g_keys._k
+),
+joined AS (
+  SELECT {_cols({"r": "rg", "g": "rg", "c": "ck"})} FROM rg LEFT JOIN ck ON rg._key = ck.c_mal_id
+  UNION ALL
+  SELECT {_cols({"c": "ck"})} FROM ck LEFT ANTI JOIN rg_keys ON ck.c_mal_id = rg_keys._k
+  UNION ALL SELECT {_cols({"r": "r"})} FROM r WHERE r.r_mal_id IS NULL
+  UNION ALL SELECT {_cols({"g": "g"})} FROM g WHERE g.g_mal_id IS NULL
+  UNION ALL SELECT {_cols({"c": "c"})} FROM c WHERE c.c_mal_id IS NULL
+)"""
+
+
+def _consensus_sql() -> str:
+    usable = [f"({s}_score IS NOT NULL AND {s}_score <> 0)" for s in SOURCES]
+    total = " + ".join(f"CASE WHEN {u} THEN {s}_score ELSE 0.0D END" for u, s in zip(usable, SOURCES))
+    count = " + ".join(f"CASE WHEN {u} THEN 1 ELSE 0 END" for u in usable)
+    return f"COALESCE(try_divide({total}, CAST({count} AS DOUBLE)), 0.0D)"
+
+
+def _merged_columns() -> list[str]:
     cols = []
     for name in MASTER_COLUMNS:
+        dtype = MASTER_TYPES[name].simpleString()
         if name == "score":
-            expr = consensus_score(*[F.col(f"{s}_score") for s in SOURCES])
+            expr = _consensus_sql()
         else:
-            expr = F.coalesce(*[F.col(f"{s}_{name}") for s in COLUMN_SOURCES[name]])
+            expr = "COALESCE(" + ", ".join(f"`{s}_{name}`" for s in COLUMN_SOURCES[name]) + ")"
         if name in ZERO_DEFAULTS:
-            expr = F.coalesce(expr, F.lit(0).cast(MASTER_TYPES[name]))
+            expr = f"COALESCE({expr}, CAST(0 AS {dtype}))"
         elif name in UNKNOWN_DEFAULTS:
-            expr = F.coalesce(expr, F.lit(UNKNOWN))
-        cols.append(expr.cast(MASTER_TYPES[name]).alias(name))
-    return joined.select(*cols)
+            expr = f"COALESCE({expr}, '{UNKNOWN}')"
+        cols.append(f"CAST({expr} AS {dtype}) AS `{name}`")
+    return cols
+
+
+_JOIN_SQL = "WITH " + _joined_ctes() + "\nSELECT * FROM joined"
+_MERGE_SQL = "WITH " + _joined_ctes() + "\nSELECT " + ", ".join(_merged_columns()) + " FROM joined"
+
+
+def join_sources(rest: DataFrame, graph: DataFrame, csv: DataFrame) -> DataFrame:
+    """Side-by-side rows of the full outer join of the three conformed sources.
+
+    Columns: ``r_*``, ``g_*``, ``c_*`` for every master column (NULL when that
+    source gave the row no record) and ``_in_r``, ``_in_g``, ``_in_c`` flags.
+    """
+    return rest.sparkSession.sql(_JOIN_SQL, rest=rest, graph=graph, csv=csv)
+
+
+def priority_merge(joined: DataFrame) -> DataFrame:
+    """Master rows from joined source columns: first non-NULL per column, consensus score, defaults."""
+    return joined.selectExpr(*_merged_columns())
 
 
 def merge_sources(rest: DataFrame, graph: DataFrame, csv: DataFrame) -> DataFrame:
-    """Master rows from the three conformed sources (REST, GraphQL, CSV)."""
-    return priority_merge(join_sources(rest, graph, csv))
+    """Master rows from the three conformed sources (REST, GraphQL, CSV), as one statement."""
+    return rest.sparkSession.sql(_MERGE_SQL, rest=rest, graph=graph, csv=csv)
 
 
 def source_overlap_profile(joined: DataFrame) -> DataFrame:

@@ -147,6 +147,8 @@ LOOKUP_SCHEMA = T.StructType(
     ]
 )
 
+ALLOWLIST_SCHEMA = T.StructType([T.StructField("studio_name", T.StringType())])
+
 _STRINGS = T.ArrayType(T.StringType())
 
 # The conformed master catalog, with what each column means.

@@ -13,15 +13,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = (
-    "rest_records",
-    "graph_records",
-    "export_rows",
-    "page_log",
-    "studio_allowlist",
-    "lookup_requests",
+from shelfmark.schemas import (
+    ALLOWLIST_SCHEMA,
+    EXPORT_SCHEMA,
+    GRAPH_SCHEMA,
+    LOOKUP_SCHEMA,
+    PAGE_LOG_SCHEMA,
+    REST_SCHEMA,
 )
 
+# Declared schema of each raw table: reading with it skips footer-based inference.
+RAW_SCHEMAS = {
+    "rest_records": REST_SCHEMA,
+    "graph_records": GRAPH_SCHEMA,
+    "export_rows": EXPORT_SCHEMA,
+    "page_log": PAGE_LOG_SCHEMA,
+    "studio_allowlist": ALLOWLIST_SCHEMA,
+    "lookup_requests": LOOKUP_SCHEMA,
+}
+RAW_TABLES = tuple(RAW_SCHEMAS)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one raw table inside a catalog folder."""
@@ -29,8 +40,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Lazily read one raw table of a catalog folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Lazily read one raw table of a catalog folder with its declared schema."""
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(tables_dir, name))
 
 
 @dataclass(frozen=True)
