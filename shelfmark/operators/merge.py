@@ -7,11 +7,11 @@ non-NULL value in a fixed source order, and the score is the consensus of the
 sources that scored the title.
 
 Plan: a plain full outer join cannot be split by adaptive skew handling, and all
-NULL keys would hash to one task. So each full join is written as its three
-disjoint parts — keyed left rows with their matches (a left outer join, whose
-hot keys adaptive execution splits), right keys nobody matched (an anti join
-against the distinct keys, pre-aggregated before the shuffle), and NULL-key rows
-routed around the joins entirely — and the parts are unioned back.
+NULL keys would hash to one task. So each full join is written as its disjoint
+parts — matched pairs (an inner join, whose hot keys adaptive execution splits
+on either side), each side's keys the other lacks (anti joins against distinct
+keys, pre-aggregated before the shuffle), and NULL-key rows routed around the
+joins entirely — and the parts are unioned back.
 """
 
 from __future__ import annotations
@@ -68,11 +68,13 @@ def _source(view: str, prefix: str) -> str:
 def _joined_ctes() -> str:
     """CTEs ending in ``joined``: the full outer join of the sources as disjoint parts.
 
-    Each full join is written as two disjoint parts: the keyed rows of the
-    side that may repeat a key with their matches (a left outer join, so
-    adaptive execution can split a hot key), plus the other side's rows whose
-    key nobody matched (an anti join against distinct keys, combined per task
-    before the shuffle). NULL keys never match and bypass the joins.
+    Each full outer join is written as an inner join (matched pairs) plus, for
+    each side, its rows whose key the other side lacks (an anti join against
+    the other side's distinct keys, which are combined per task before the
+    shuffle). Adaptive execution can split a hot key of an inner join on
+    either side, which it cannot do for an outer join, so a key holding a
+    large share of either source never lands whole in one task. NULL keys
+    never match and bypass the joins.
     """
     rg = ("r", "g")
     return f"""
@@ -82,17 +84,24 @@ c AS ({_source("csv", "c")}),
 rk AS (SELECT * FROM r WHERE r_mal_id IS NOT NULL),
 gk AS (SELECT * FROM g WHERE g_mal_id IS NOT NULL),
 ck AS (SELECT * FROM c WHERE c_mal_id IS NOT NULL),
+r_keys AS (SELECT DISTINCT r_mal_id AS _k FROM rk),
 g_keys AS (SELECT DISTINCT g_mal_id AS _k FROM gk),
-rg_keys AS (SELECT DISTINCT _k FROM (SELECT r_mal_id AS _k FROM rk UNION ALL SELECT _k FROM g_keys)),
+c_keys AS (SELECT DISTINCT c_mal_id AS _k FROM ck),
+rg_keys AS (SELECT DISTINCT _k FROM (SELECT _k FROM r_keys UNION ALL SELECT _k FROM g_keys)),
 rg AS (
-  SELECT {_cols({"r": "rk", "g": "gk"}, rg)}, COALESCE(rk.r_mal_id, gk.g_mal_id) AS _key
-  FROM gk LEFT JOIN rk ON gk.g_mal_id = rk.r_mal_id
+  SELECT {_cols({"r": "rk", "g": "gk"}, rg)}, gk.g_mal_id AS _key
+  FROM gk JOIN rk ON gk.g_mal_id = rk.r_mal_id
+  UNION ALL
+  SELECT {_cols({"g": "gk"}, rg)}, gk.g_mal_id AS _key
+  FROM gk LEFT ANTI JOIN r_keys ON gk.g_mal_id = r_keys._k
   UNION ALL
   SELECT {_cols({"r": "rk"}, rg)}, rk.r_mal_id AS _key
   FROM rk LEFT ANTI JOIN g_keys ON rk.r_mal_id = g_keys._k
 ),
 joined AS (
-  SELECT {_cols({"r": "rg", "g": "rg", "c": "ck"})} FROM rg LEFT JOIN ck ON rg._key = ck.c_mal_id
+  SELECT {_cols({"r": "rg", "g": "rg", "c": "ck"})} FROM rg JOIN ck ON rg._key = ck.c_mal_id
+  UNION ALL
+  SELECT {_cols({"r": "rg", "g": "rg"})} FROM rg LEFT ANTI JOIN c_keys ON rg._key = c_keys._k
   UNION ALL
   SELECT {_cols({"c": "ck"})} FROM ck LEFT ANTI JOIN rg_keys ON ck.c_mal_id = rg_keys._k
   UNION ALL SELECT {_cols({"r": "r"})} FROM r WHERE r.r_mal_id IS NULL
