@@ -7,6 +7,7 @@ stores it; Catalyst prunes every scan to the columns a job really needs.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from shelfmark.functions import flatten_array
 from shelfmark.operators import analytics, crawl, display, fields, health, merge, profiling, requests
 from shelfmark.operators.conform import conform_csv, conform_graph, conform_rest, latest_rest_record
 from shelfmark.plans.storage import table_root
-from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS
-from shelfmark.sources.sinks import publish_parquet, write_csv_sample
-from shelfmark.sources.tables import RawTables, read_table
+from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
+from shelfmark.sources.sinks import latest_version, publish_parquet, write_csv_sample
+from shelfmark.sources.tables import RawTables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +42,48 @@ def joined_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.join_sources(*conformed(spark, tables_dir))
 
 
-def master(spark: SparkSession, tables_dir: str) -> DataFrame:
+MASTER_INPUTS = ("rest_records", "graph_records", "export_rows", "studio_allowlist")
+
+
+def compute_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master catalog rows, computed lazily from the raw tables."""
     return merge.merge_sources(*conformed(spark, tables_dir))
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str, names=MASTER_INPUTS) -> str:
+    """A digest of the files behind the master's inputs (path, size, modification time).
+
+    Only the file listing is read, never the contents. A stored master tagged
+    with the same digest was built from exactly these files.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([table_path(tables_dir, n) for n in names])
+        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
+        .collect()
+    )
+    text = "\n".join(sorted(f"{r.path}|{r.length}|{r.mtime}" for r in listing))
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored master of these inputs, built and stored first when there is none.
+
+    Queries read the stored Parquet master, as a catalog service would, instead
+    of re-merging the raw sources every time; the stored version is tied to a
+    digest of the input files, so a changed input is never answered from a
+    stale master.
+    """
+    root = table_root(spark, tables_dir, "master")
+    tag = input_fingerprint(spark, tables_dir)
+    path = latest_version(spark, root, tag)
+    if path is None:
+        path, rows = publish_parquet(compute_master(spark, tables_dir), root, name="master", tag=tag)
+        log.info("master catalog: %d rows at %s", rows, path)
+    return spark.read.schema(MASTER_SCHEMA).parquet(path)
+
+
 # ---- entry job -------------------------------------------------------------
 
 
@@ -55,9 +93,12 @@ def build_master_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run writes a new committed version (replacing the previous one for
     readers) and logs the row count, observed during the write.
     """
-    path, rows = publish_parquet(master(spark, tables_dir), table_root(spark, tables_dir, "master"), name="master")
+    tag = input_fingerprint(spark, tables_dir)
+    path, rows = publish_parquet(
+        compute_master(spark, tables_dir), table_root(spark, tables_dir, "master"), name="master", tag=tag
+    )
     log.info("master catalog: %d rows at %s", rows, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(MASTER_SCHEMA).parquet(path)
 
 
 def publish_master_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +107,7 @@ def publish_master_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     A year filter on the returned table reads only that year's partition.
     """
     path, rows = publish_parquet(
-        master(spark, tables_dir), table_root(spark, tables_dir, "master_by_year"), ["release_year"], "master_by_year"
+        compute_master(spark, tables_dir), table_root(spark, tables_dir, "master_by_year"), ["release_year"], "master_by_year"
     )
     log.info("master by year: %d rows at %s", rows, path)
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
@@ -110,7 +151,7 @@ def conform_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return master(spark, tables_dir)
+    return compute_master(spark, tables_dir)
 
 
 def latest_rest_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:

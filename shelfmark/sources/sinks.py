@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version string, path string, rows bigint"
+COMMIT_SCHEMA = "version string, path string, rows bigint, tag string"
 
 
 def new_version_name() -> str:
@@ -37,26 +37,29 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the committed versions under ``root``, oldest first (empty when none)."""
+def committed_versions(spark: SparkSession, root: str, tag: str | None = None) -> list[str]:
+    """Paths of the committed versions under ``root``, oldest first (empty when none).
+
+    With ``tag``, only versions committed with that tag count.
+    """
     try:
         rows = (
             spark.read.schema(COMMIT_SCHEMA)
             .option("recursiveFileLookup", "true")
             .json(os.path.join(root, "commits"))
-            .select("version", "path")
+            .select("version", "path", "tag")
             .collect()
         )
     except Exception as err:
         if _missing(err):
             return []
         raise
-    return [r.path for r in sorted(rows, key=lambda r: r.version)]
+    return [r.path for r in sorted(rows, key=lambda r: r.version) if tag is None or r.tag == tag]
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version folder, or None."""
-    versions = committed_versions(spark, root)
+def latest_version(spark: SparkSession, root: str, tag: str | None = None) -> str | None:
+    """The newest committed version folder (with ``tag``, if given), or None."""
+    versions = committed_versions(spark, root, tag)
     return versions[-1] if versions else None
 
 
@@ -65,6 +68,7 @@ def publish_parquet(
     root: str,
     partition_by: list[str] | None = None,
     name: str = "rows",
+    tag: str | None = None,
 ) -> tuple[str, int]:
     """Write ``df`` as a new committed version under ``root``; return (path, row count).
 
@@ -81,7 +85,7 @@ def publish_parquet(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get["rows"])
-    record = spark.createDataFrame([(version, path, rows)], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(version, path, rows, tag)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "commits", version))
     return path, rows
 
