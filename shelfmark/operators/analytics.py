@@ -92,6 +92,15 @@ def filter_title(master: DataFrame, text: str) -> DataFrame:
     )
 
 
+def sql_view(df: DataFrame, sql: str, name: str = "master", args: dict | None = None) -> DataFrame:
+    """Run parameterised SQL over ``df``, referenced in the text as ``{name}``.
+
+    Values go in ``args`` and are referenced as ``:param`` markers, so user
+    text is never pasted into the statement.
+    """
+    return df.sparkSession.sql(sql, args=args or {}, **{name: df})
+
+
 def title_search(master: DataFrame, text: str) -> DataFrame:
     """Every matching master row, all columns, newest year first."""
     return filter_title(master, text).orderBy(*search_order())

@@ -156,6 +156,13 @@ def merge_sources(rest: DataFrame, graph: DataFrame, csv: DataFrame) -> DataFram
     return rest.sparkSession.sql(_MERGE_SQL, rest=rest, graph=graph, csv=csv)
 
 
+def fill_defaults(df: DataFrame, zero=ZERO_DEFAULTS, unknown=UNKNOWN_DEFAULTS) -> DataFrame:
+    """Replace NULL with 0 in the ``zero`` columns and with "Unknown" in the ``unknown`` columns."""
+    values = {c: 0 for c in zero if c in df.columns}
+    values.update({c: UNKNOWN for c in unknown if c in df.columns})
+    return df.fillna(values)
+
+
 def source_overlap_profile(joined: DataFrame) -> DataFrame:
     """Merged rows counted by which sources contributed, with how many have no key."""
     key = F.coalesce(*[F.col(f"{s}_mal_id") for s in SOURCES])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import flatten_array
-from shelfmark.operators import analytics, crawl, display, fields, health, merge, profiling, requests
+from shelfmark.operators import analytics, crawl, display, fields, health, joins, merge, profiling, requests
 from shelfmark.operators.conform import conform_csv, conform_graph, conform_rest, latest_rest_record
 from shelfmark.plans.storage import table_root
 from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
@@ -160,21 +160,11 @@ def latest_rest_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_rest_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct REST ids full-outer matched to every GraphQL row on catalog id."""
-    rest_ids = read_table(spark, tables_dir, "rest_records").select(F.col("mal_id").alias("r_mal_id")).distinct()
+    rest_ids = read_table(spark, tables_dir, "rest_records").select(F.col("mal_id").alias("rest_mal_id")).distinct()
     graph = read_table(spark, tables_dir, "graph_records").select(
-        F.col("id").alias("g_mal_id_row"), F.col("idMal").alias("g_mal_id")
-    )
-    keyed = graph.where(F.col("g_mal_id").isNotNull())
-    matched = keyed.join(rest_ids, keyed.g_mal_id == rest_ids.r_mal_id, "left")
-    rest_only = rest_ids.join(keyed.select("g_mal_id").distinct(), rest_ids.r_mal_id == F.col("g_mal_id"), "left_anti")
-    nokey = graph.where(F.col("g_mal_id").isNull())
-    cols = [F.col("r_mal_id").alias("rest_mal_id"), F.col("g_mal_id_row").alias("graph_id"), F.col("g_mal_id").alias("graph_mal_id")]
-    empty_long = F.lit(None).cast("bigint")
-    return (
-        matched.select(*cols)
-        .unionByName(rest_only.select(F.col("r_mal_id").alias("rest_mal_id"), empty_long.alias("graph_id"), empty_long.alias("graph_mal_id")))
-        .unionByName(nokey.select(empty_long.alias("rest_mal_id"), F.col("g_mal_id_row").alias("graph_id"), F.col("g_mal_id").alias("graph_mal_id")))
+        F.col("id").alias("graph_id"), F.col("idMal").alias("graph_mal_id")
     )
+    return joins.full_outer_join(rest_ids, graph, "rest_mal_id", "graph_mal_id")
 
 
 def source_overlap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

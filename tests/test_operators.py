@@ -155,3 +155,26 @@ def test_resume_plan_reasons(spark):
     )
     got = sorted((r.page, r.reason) for r in crawl.crawl_resume_plan(log).collect())
     assert got == [(2, "truncated"), (3, "failed"), (4, "missing")]
+
+
+def test_full_outer_join_matches_plain_full_outer(spark):
+    from shelfmark.operators.joins import full_outer_join
+
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "lk bigint, lv string")
+    right = spark.createDataFrame([(1, "x"), (3, "y"), (None, "z"), (None, "w")], "rk bigint, rv string")
+    got = sorted(map(tuple, full_outer_join(left, right, "lk", "rk").collect()), key=repr)
+    want = sorted(map(tuple, left.join(right, left.lk == right.rk, "full").collect()), key=repr)
+    assert got == want
+
+
+def test_sql_view_binds_parameters(spark):
+    # Made-up title with SQL wildcards and a quote, bound as a parameter.
+    m = master_rows(spark, [{"mal_id": 1, "title": "it's 100%"}, {"mal_id": 2, "title": "its 1000"}])
+    out = analytics.sql_view(m, "SELECT mal_id FROM {master} WHERE title = :t", args={"t": "it's 100%"}).collect()
+    assert [r.mal_id for r in out] == [1]
+
+
+def test_fill_defaults(spark):
+    df = spark.createDataFrame([(None, None, None)], "release_year int, rank double, status string")
+    row = merge.fill_defaults(df).first()
+    assert (row.release_year, row.rank, row.status) == (0, 0.0, "Unknown")

@@ -34,9 +34,10 @@ def test_grouped_top_k_is_limited_before_shuffle(spark, tiny_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan_text(catalog.genre_year_top_rankings(spark, tiny_dir))
+        batch = plan_text(catalog.batch_top_rankings(spark, tiny_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "WindowGroupLimit" in text
+    assert "WindowGroupLimit" in text and "WindowGroupLimit" in batch
 
 
 def test_year_filter_prunes_partitions(spark, tiny_dir):

@@ -115,3 +115,23 @@ def test_csv_sample_is_repeatable(spark, tiny_dir):
     a = sorted(map(tuple, catalog.csv_sample_export(spark, tiny_dir).collect()), key=repr)
     b = sorted(map(tuple, catalog.csv_sample_export(spark, tiny_dir).collect()), key=repr)
     assert a == b and len(a) == min(100, catalog.master(spark, tiny_dir).count())
+
+
+def test_batch_random_pick_weights_copies_and_spans_chunks(spark):
+    # Six copies of one row, three of another, one of a third: picks follow 6:3:1.
+    rows = [(1, "a", 9.0, ["Drama"])] * 6 + [(2, "b", 9.0, ["Drama"])] * 3 + [(3, "c", 9.0, ["drama", "DRAMA"])]
+    m = spark.createDataFrame(rows, "mal_id bigint, title string, score double, genres array<string>")
+    reqs = spark.range(3000).select(
+        F.col("id").alias("request_id"),
+        F.lit("surprise").alias("kind"),
+        F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("string").alias("year_text"),
+        F.lit(" Drama ").alias("genre_text"),
+    )
+    valid = reqs.select("request_id", "kind", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    counts = {
+        r.mal_id: r["count"]
+        for r in requests.batch_random_pick(reqs, valid, m, chunk_rows=1, bucket=2).groupBy("mal_id").count().collect()
+    }
+    assert sum(counts.values()) == 3000
+    assert abs(counts[1] / 3000 - 0.6) < 0.05 and abs(counts[2] / 3000 - 0.3) < 0.05 and abs(counts[3] / 3000 - 0.1) < 0.03
