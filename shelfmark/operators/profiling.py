@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions import parse_whole_number, split_list, struct_names
+from shelfmark.functions import parse_whole_number, search_key, split_list, struct_names
 
 # Category columns whose raw values each source's vocabulary profile lists.
 VOCABULARY_COLUMNS = {
@@ -155,3 +155,27 @@ def approx_top_studios(pairs: DataFrame, share: float = 0.0075) -> DataFrame:
     return counts.where(F.col("_n") > total * F.lit(share)).select(
         "studio", F.col("_n").cast("double").alias("occurrences")
     )
+
+
+def title_duplicates_across_ids(master: DataFrame) -> DataFrame:
+    """Titles that appear under more than one catalog id once case and spaces are ignored.
+
+    Such titles are usually one work the sources filed under different ids,
+    which the merge cannot join. One row per normalised title: how many
+    distinct ids carry it, the smallest and largest of them, and the master
+    rows involved. Counted in two grouped steps, each combined per task.
+    """
+    keyed = master.where(F.col("mal_id").isNotNull()).select(
+        search_key(F.col("title")).alias("title_key"), "mal_id"
+    ).where(F.col("title_key").isNotNull() & (F.col("title_key") != ""))
+    per_id = keyed.groupBy("title_key", "mal_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        per_id.groupBy("title_key")
+        .agg(
+            F.count(F.lit(1)).alias("ids"),
+            F.min("mal_id").alias("min_id"),
+            F.max("mal_id").alias("max_id"),
+            F.sum("_rows").alias("rows"),
+        )
+        .where(F.col("ids") >= 2)
+    )

@@ -331,6 +331,10 @@ def single_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.single_source_ids(*_raw3(spark, tables_dir))
 
 
+def title_duplicates_across_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.title_duplicates_across_ids(master(spark, tables_dir))
+
+
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.approx_distinct_titles(*_raw3(spark, tables_dir))
 

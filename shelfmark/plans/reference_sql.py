@@ -502,4 +502,11 @@ ranked AS (
    AND (p.g IS NULL OR {HAS_GENRE.format(g="p.g")})
 )
 SELECT request_id, position, mal_id, title, score FROM ranked WHERE position <= 10""",
+    "title_duplicates_across_ids": with_master("""
+SELECT title_key, count(*) AS ids, min(mal_id) AS min_id, max(mal_id) AS max_id, sum(n)::BIGINT AS rows
+FROM (
+  SELECT lower(replace(title, ' ', '')) AS title_key, mal_id, count(*) AS n FROM master
+  WHERE mal_id IS NOT NULL AND title IS NOT NULL AND lower(replace(title, ' ', '')) <> ''
+  GROUP BY ALL
+) GROUP BY title_key HAVING count(*) >= 2"""),
 }

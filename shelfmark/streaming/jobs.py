@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.conform import REST_RECENCY, align_schema, latest_per_key, rest_mapping
 from shelfmark.schemas import MASTER_COLUMNS, REST_SCHEMA
-from shelfmark.sources.sinks import latest_version, publish_parquet
+from shelfmark.sources.sinks import publish_parquet
 from shelfmark.streaming.sinks import append_distinct, changelog, read_changelog
 
 HOT_ID = 777
@@ -60,37 +60,27 @@ def conformed_with_recency(records: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_upsert(root: str):
-    """A ``foreachBatch`` function folding a batch into the newest-per-id snapshot at ``root``.
+def latest_rest_snapshot(records: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the newest fetched record per catalog id, conformed, as a changelog at ``log_path``.
 
-    The batch is reduced to one row per id, unioned with the current snapshot
-    and reduced again, so an older record arriving late never replaces a newer
-    one; the result is published as a new version. Replaying a batch gives the
-    same snapshot.
+    A stateful streaming aggregate holds the newest record per id (``max_by``
+    over the fetch order), so a record arriving late never replaces a newer
+    one; each micro-batch appends only the ids it touched, with their current
+    newest record. The state lives in the checkpoint, so a restarted job
+    continues from it.
     """
+    rows = conformed_with_recency(records)
+    payload = [c for c in rows.columns if c != "mal_id"]
+    latest = rows.groupBy("mal_id").agg(
+        F.max_by(F.struct(*payload), F.struct(*SNAPSHOT_ORDER)).alias("_v")
+    ).select("mal_id", *[F.col(f"_v.{c}").alias(c) for c in payload])
+    return _start(latest, checkpoint, changelog(log_path), "update", trigger, None)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = conformed_with_recency(batch)
-        current = latest_version(spark, root)
-        if current is not None:
-            rows = rows.unionByName(spark.read.parquet(current))
-        publish_parquet(latest_per_key(rows, "mal_id", SNAPSHOT_ORDER), root, name=f"snapshot_{batch_id}")
 
-    return write
-
-
-def latest_rest_snapshot(records: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a conformed REST table holding the newest fetched record per catalog id."""
-    return _start(records, checkpoint, snapshot_upsert(root), "append", trigger, None)
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The current conformed REST snapshot in master shape."""
-    path = latest_version(spark, root)
-    if path is None:
-        raise FileNotFoundError(f"no snapshot under {root}")
-    return align_schema(spark.read.parquet(path), {c: F.col(c) for c in MASTER_COLUMNS})
+def read_snapshot(spark: SparkSession, log_path: str) -> DataFrame:
+    """The current conformed REST snapshot (newest record per id) in master shape."""
+    rows = read_changelog(spark, log_path, ["mal_id"])
+    return align_schema(rows, {c: F.col(c) for c in MASTER_COLUMNS})
 
 
 # ---- windowed arrival counts ------------------------------------------------
@@ -163,7 +153,7 @@ def land_all(records: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return writer.start()
 
 
-def refresh_master(spark: SparkSession, snapshot_root: str, graph_path: str, export_path: str, allowlist: DataFrame, master_root: str) -> str:
+def refresh_master(spark: SparkSession, snapshot_log: str, graph_path: str, export_path: str, allowlist: DataFrame, master_root: str) -> str:
     """Publish a new master version from the current REST snapshot and all landed GraphQL and CSV rows.
 
     Returns the new version's path. Running it twice on the same inputs gives the same rows.
@@ -171,7 +161,7 @@ def refresh_master(spark: SparkSession, snapshot_root: str, graph_path: str, exp
     from shelfmark.operators.conform import conform_csv, conform_graph
     from shelfmark.operators.merge import merge_sources
 
-    rest = read_snapshot(spark, snapshot_root)
+    rest = read_snapshot(spark, snapshot_log)
     graph = conform_graph(spark.read.parquet(graph_path), allowlist)
     export = conform_csv(spark.read.parquet(export_path))
     path, _ = publish_parquet(merge_sources(rest, graph, export), master_root, name="master_refresh")
