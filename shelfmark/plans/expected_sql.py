@@ -1,4 +1,4 @@
-"""Reference SQL for the catalog jobs, written for DuckDB.
+"""Expected-result SQL for the catalog jobs, written for DuckDB.
 
 Each statement restates what a job returns in plain SQL over the raw tables
 (registered as views under their table names), without any of the Spark

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, on the tiny table set and on the odd one.
+"""Every job against its expected-result SQL, on the tiny table set and on the odd one.
 
 The odd set holds NULLs, repeated rows and repeated keys everywhere.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from shelfmark.plans import catalog
-from shelfmark.plans.reference_sql import BY_QUERY
+from shelfmark.plans.expected_sql import BY_QUERY
 from tests.compare import assert_same_rows
 
 
@@ -17,10 +17,10 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_on_tiny(spark, tiny_dir, name):
+def test_matches_expected_on_tiny(spark, tiny_dir, name):
     assert_same_rows(job(name)(spark, tiny_dir), tiny_dir, BY_QUERY[name])
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_on_odd(spark, odd_dir, name):
+def test_matches_expected_on_odd(spark, odd_dir, name):
     assert_same_rows(job(name)(spark, odd_dir), odd_dir, BY_QUERY[name])
