@@ -50,6 +50,15 @@ def compute_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_sources(*conformed(spark, tables_dir))
 
 
+def storage_order(df: DataFrame) -> DataFrame:
+    """Sort each task's rows by release year before writing.
+
+    Parquet then keeps narrow year ranges per row group, so a year filter on
+    the stored master skips most row groups; no shuffle is added.
+    """
+    return df.sortWithinPartitions("release_year", "mal_id")
+
+
 def input_fingerprint(spark: SparkSession, tables_dir: str, names=MASTER_INPUTS) -> str:
     """A digest of the files behind the master's inputs (path, size, modification time).
 
@@ -79,7 +88,7 @@ def master(spark: SparkSession, tables_dir: str) -> DataFrame:
     tag = input_fingerprint(spark, tables_dir)
     path = latest_version(spark, root, tag)
     if path is None:
-        path, rows = publish_parquet(compute_master(spark, tables_dir), root, name="master", tag=tag)
+        path, rows = publish_parquet(storage_order(compute_master(spark, tables_dir)), root, name="master", tag=tag)
         log.info("master catalog: %d rows at %s", rows, path)
     return spark.read.schema(MASTER_SCHEMA).parquet(path)
 
@@ -95,7 +104,7 @@ def build_master_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tag = input_fingerprint(spark, tables_dir)
     path, rows = publish_parquet(
-        compute_master(spark, tables_dir), table_root(spark, tables_dir, "master"), name="master", tag=tag
+        storage_order(compute_master(spark, tables_dir)), table_root(spark, tables_dir, "master"), name="master", tag=tag
     )
     log.info("master catalog: %d rows at %s", rows, path)
     return spark.read.schema(MASTER_SCHEMA).parquet(path)

@@ -97,7 +97,9 @@ def test_filters(spark):
         {"mal_id": 2, "title": "It's On", "title_english": None, "genres": None, "score": 7.99, "release_year": 2019},
         {"mal_id": 3, "title": None, "title_english": "r%t", "genres": [], "score": 9.0},
     ])
-    ids = lambda df: sorted(r.mal_id for r in df.collect())
+    def ids(df):
+        return sorted(r.mal_id for r in df.collect())
+
     assert ids(analytics.filter_title(m, "redwid")) == [1]
     assert ids(analytics.filter_title(m, "R E D")) == [1]
     assert ids(analytics.filter_title(m, "r%t")) == [3]
@@ -178,3 +180,16 @@ def test_fill_defaults(spark):
     df = spark.createDataFrame([(None, None, None)], "release_year int, rank double, status string")
     row = merge.fill_defaults(df).first()
     assert (row.release_year, row.rank, row.status) == (0, 0.0, "Unknown")
+
+
+def test_long_allowlist_join_path_matches_inline_path(spark, odd_dir):
+    from shelfmark.operators.conform import graph_studio_names, graph_studios_joined
+    from shelfmark.functions import allowlist_filter
+    from shelfmark.sources.tables import read_table
+
+    graph = read_table(spark, odd_dir, "graph_records")
+    allow = read_table(spark, odd_dir, "studio_allowlist")
+    names = [r[0] for r in allow.collect()]
+    inline = graph.select("id", graph_studio_names(graph).alias("n"), allowlist_filter(graph_studio_names(graph), names).alias("s"))
+    joined = graph_studios_joined(graph, allow).select("id", graph_studio_names(graph).alias("n"), F.col("_studios").alias("s"))
+    assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
