@@ -2,7 +2,8 @@
 
 Jobs write under the shared folder the session names in ``spark.checkpoint.dir``
 (on a cluster, a distributed file system every executor can reach), in a
-sub-folder per input catalog, so results of different inputs never mix.
+sub-folder per input catalog, so results of different inputs never mix. When
+no checkpoint folder is configured, the session's warehouse folder is used.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ LIBRARY_FOLDER = "shelfmark"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
+    """The session's shared checkpoint folder, else its warehouse folder."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path
