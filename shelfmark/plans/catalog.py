@@ -18,7 +18,7 @@ from shelfmark.operators import analytics, crawl, display, fields, health, joins
 from shelfmark.operators.conform import conform_csv, conform_graph, conform_rest, latest_rest_record
 from shelfmark.plans.storage import table_root
 from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
-from shelfmark.sources.sinks import latest_version, publish_parquet, write_csv_sample
+from shelfmark.sources.sinks import CSV_NULL, latest_version, publish_parquet, write_csv_sample
 from shelfmark.sources.tables import RawTables, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -140,6 +140,7 @@ def csv_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 

@@ -101,10 +101,14 @@ def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+# How a NULL is written in CSV files, so that it stays apart from empty text.
+CSV_NULL = "\\N"
+
+
 def write_csv_sample(df: DataFrame, root: str) -> str:
     """Write ``df`` (already limited) as one CSV file with a header in a new version folder.
 
-    Values are written exactly: no trimming, NULL as an empty field, empty text quoted.
+    Values are written exactly: no trimming, empty text as ``""`` and NULL as ``\\N``.
     """
     path = new_version_path(root)
     (
@@ -114,6 +118,8 @@ def write_csv_sample(df: DataFrame, root: str) -> str:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", '""')
         .csv(path)
     )
     return path

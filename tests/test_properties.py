@@ -135,3 +135,16 @@ def test_batch_random_pick_weights_copies_and_spans_chunks(spark):
     }
     assert sum(counts.values()) == 3000
     assert abs(counts[1] / 3000 - 0.6) < 0.05 and abs(counts[2] / 3000 - 0.3) < 0.05 and abs(counts[3] / 3000 - 0.1) < 0.03
+
+
+def test_csv_sample_rows_are_master_rows(spark, odd_dir):
+    from shelfmark.functions import flatten_array
+    from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS
+
+    m = catalog.master(spark, odd_dir)
+    flat = m.select(*[flatten_array(F.col(c)).alias(c) if c in ARRAY_COLUMNS else F.col(c) for c in MASTER_COLUMNS])
+    master_rows = {tuple(r) for r in flat.collect()}
+    sample = [tuple(r) for r in catalog.csv_sample_export(spark, odd_dir).collect()]
+    assert len(sample) == min(100, len(master_rows) and m.count())
+    missing = [r for r in sample if r not in master_rows]
+    assert not missing, missing[:3]
