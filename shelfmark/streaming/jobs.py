@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.conform import REST_RECENCY, align_schema, latest_per_key, rest_mapping
+from shelfmark.operators.conform import REST_RECENCY, align_schema, rest_mapping
 from shelfmark.schemas import MASTER_COLUMNS, REST_SCHEMA
 from shelfmark.sources.sinks import publish_parquet
 from shelfmark.streaming.sinks import append_distinct, changelog, read_changelog
@@ -39,7 +39,7 @@ def land_rest_records(records: DataFrame, table: str, checkpoint: str, trigger:
     they arrive; rows that differ anywhere are all kept.
     """
     columns = [f.name for f in REST_SCHEMA.fields]
-    return _start(records, checkpoint, append_distinct(table, columns, "crawl_id"), "append", trigger, None)
+    return _start(records, checkpoint, append_distinct(table, columns, "crawl_id", "page"), "append", trigger, None)
 
 
 def read_landed_rest(spark: SparkSession, table: str) -> DataFrame:
@@ -153,7 +153,14 @@ def land_all(records: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return writer.start()
 
 
-def refresh_master(spark: SparkSession, snapshot_log: str, graph_path: str, export_path: str, allowlist: DataFrame, master_root: str) -> str:
+def refresh_master(
+    spark: SparkSession,
+    snapshot_log: str,
+    graph_path: str,
+    export_path: str,
+    allowlist: DataFrame,
+    master_root: str,
+) -> str:
     """Publish a new master version from the current REST snapshot and all landed GraphQL and CSV rows.
 
     Returns the new version's path. Running it twice on the same inputs gives the same rows.

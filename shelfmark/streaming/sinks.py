@@ -34,11 +34,14 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def append_distinct(path: str, columns: Sequence[str], partition_by: str):
+def append_distinct(path: str, columns: Sequence[str], partition_by: str, within: str | None = None):
     """A ``foreachBatch`` function appending the batch's rows not yet in the table at ``path``.
 
-    The table is partitioned by ``partition_by``; only the partitions the
-    batch touches are compared, through partition pruning.
+    Identical rows share every column, so they always land in the same
+    ``partition_by`` partition (and the same ``within`` value): only those
+    partitions of the stored table are read back (a partition filter on the
+    few values the batch holds) and compared by fingerprint, and only rows of
+    the same ``within`` values take part in the comparison.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -46,10 +49,19 @@ def append_distinct(path: str, columns: Sequence[str], partition_by: str):
         rows = fingerprint(batch, columns).dropDuplicates([partition_by, FINGERPRINT])
         old = _existing(spark, path)
         if old is not None:
-            touched = rows.select(partition_by).distinct()
-            seen = old.join(touched, partition_by, "left_semi").select(partition_by, FINGERPRINT)
-            rows = rows.join(seen, [partition_by, FINGERPRINT], "left_anti")
-        rows.select(*columns, FINGERPRINT).write.mode("append").partitionBy(partition_by).parquet(path)
+            touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            seen = old.where(F.col(partition_by).isin(touched))
+            if within:
+                seen = seen.join(rows.select(partition_by, within).distinct(), [partition_by, within], "left_semi")
+            rows = rows.join(seen.select(partition_by, FINGERPRINT), [partition_by, FINGERPRINT], "left_anti")
+        order = [partition_by] + ([within] if within else [])
+        (
+            rows.select(*columns, FINGERPRINT)
+            .sortWithinPartitions(*order)
+            .write.mode("append")
+            .partitionBy(partition_by)
+            .parquet(path)
+        )
 
     return write
 
