@@ -193,3 +193,20 @@ def test_long_allowlist_join_path_matches_inline_path(spark, odd_dir):
     inline = graph.select("id", graph_studio_names(graph).alias("n"), allowlist_filter(graph_studio_names(graph), names).alias("s"))
     joined = graph_studios_joined(graph, allow).select("id", graph_studio_names(graph).alias("n"), F.col("_studios").alias("s"))
     assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
+
+
+def test_batch_rankings_keep_rows_without_genres(spark):
+    from shelfmark.operators import requests as rq
+
+    m = master_rows(spark, [
+        {"mal_id": None, "title": "no genres", "score": 9.5, "genres": None, "release_year": 2019},
+        {"mal_id": 1, "title": "comedy", "score": 9.0, "genres": ["Comedy"], "release_year": 2019},
+        {"mal_id": 2, "title": "empty", "score": 8.0, "genres": [], "release_year": 2018},
+    ])
+    reqs = spark.createDataFrame(
+        [(1, "rankings", None, None, None), (2, "rankings", None, " 2019 ", "COMEDY"), (3, "rankings", None, "2018", "")],
+        "request_id bigint, kind string, text string, year_text string, genre_text string",
+    )
+    valid = rq.lookup_request_validation(reqs, m)
+    got = sorted((r.request_id, r.position, r.title) for r in rq.batch_top_rankings(reqs, valid, m).collect())
+    assert got == [(1, 1, "no genres"), (1, 2, "comedy"), (1, 3, "empty"), (2, 1, "comedy"), (3, 1, "empty")]
