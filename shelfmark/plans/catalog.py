@@ -149,22 +149,27 @@ def csv_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_rest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """REST records in master shape, the newest fetch per catalog id."""
     return conform_rest(read_table(spark, tables_dir, "rest_records"))
 
 
 def conform_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GraphQL records in master shape: scores rescaled, studios allow-listed, every row kept."""
     return conform_graph(read_table(spark, tables_dir, "graph_records"), read_table(spark, tables_dir, "studio_allowlist"))
 
 
 def conform_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV export lines in master shape: numbers, years, seasons and lists parsed from text."""
     return conform_csv(read_table(spark, tables_dir, "export_rows"))
 
 
 def merge_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master rows merged from the three conformed sources (computed, not stored)."""
     return compute_master(spark, tables_dir)
 
 
 def latest_rest_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which REST record each catalog id keeps (crawl, page, fetch time) and how many rows carried the id."""
     return latest_rest_record(read_table(spark, tables_dir, "rest_records"))
 
 
@@ -178,18 +183,22 @@ def join_rest_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_overlap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged rows counted by the combination of sources that contributed to them."""
     return merge.source_overlap_profile(joined_sources(spark, tables_dir))
 
 
 def consensus_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merged row's three source scores beside the consensus score."""
     return merge.consensus_view(joined_sources(spark, tables_dir))
 
 
 def score_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged rows whose usable source scores spread by more than one point."""
     return merge.score_disagreement(merge.consensus_view(joined_sources(spark, tables_dir)))
 
 
 def source_columns_prefixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merge join before any column is merged: every source's columns side by side."""
     joined = joined_sources(spark, tables_dir)
     return joined.select(*[f"{s}_{c}" for s in merge.SOURCES for c in MASTER_COLUMNS])
 
@@ -198,32 +207,39 @@ def source_columns_prefixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_year_and_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release year and airing season parsed from the CSV export's free text."""
     return fields.csv_year_and_season(read_table(spark, tables_dir, "export_rows"))
 
 
 def rest_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release year of each REST record: its year, else the year its airing date starts with, else 0."""
     return fields.rest_release_year(read_table(spark, tables_dir, "rest_records"))
 
 
 def graph_studio_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GraphQL studio names beside the normalised, allow-listed studio list."""
     return fields.graph_studio_allowlist(
         read_table(spark, tables_dir, "graph_records"), read_table(spark, tables_dir, "studio_allowlist")
     )
 
 
 def csv_number_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CSV export's numeric fields parsed; sentinels and junk become 0."""
     return fields.csv_number_parsing(read_table(spark, tables_dir, "export_rows"))
 
 
 def csv_list_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CSV export's comma-joined lists split into arrays."""
     return fields.csv_list_split(read_table(spark, tables_dir, "export_rows"))
 
 
 def graph_title_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GraphQL display title (romaji, else English) and the 0-10 score."""
     return fields.graph_title_fallback(read_table(spark, tables_dir, "graph_records"))
 
 
 def search_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search requests with the normalised key a title search matches."""
     return fields.search_keys(read_table(spark, tables_dir, "lookup_requests"))
 
 
@@ -231,66 +247,82 @@ def search_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_search(spark: SparkSession, tables_dir: str, text: str = DEFAULT_SEARCH) -> DataFrame:
+    """Master rows whose title or English title contains the text, ignoring case and spaces."""
     return analytics.title_search(master(spark, tables_dir), text)
 
 
 def top_rankings(spark: SparkSession, tables_dir: str, year=DEFAULT_YEAR, genre=DEFAULT_RANKING_GENRE) -> DataFrame:
+    """The ten best-scored master titles, optionally for one year and one genre."""
     return analytics.top_rankings(master(spark, tables_dir), year, genre)
 
 
 def studio_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per studio: mean score, titles with a catalog id, best score."""
     return analytics.studio_stats(master(spark, tables_dir))
 
 
 def studio_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten studios with the best mean score among those with more than ten titles."""
     return analytics.studio_trends(analytics.studio_stats(master(spark, tables_dir)))
 
 
 def studio_trends_for_genre(spark: SparkSession, tables_dir: str, genre: str = DEFAULT_TRENDS_GENRE) -> DataFrame:
+    """Studio trends over the titles of one genre."""
     return analytics.studio_trends_for_genre(master(spark, tables_dir), genre)
 
 
 def studio_score_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studio trends as display text: two-decimal score and a bar of plus signs."""
     return display.studio_score_bars(studio_trends(spark, tables_dir))
 
 
 def random_pick(spark: SparkSession, tables_dir: str, genre: str = DEFAULT_PICK_GENRE, seed: int | None = None) -> DataFrame:
+    """One random master title of a genre scoring at least 8."""
     return analytics.random_pick(master(spark, tables_dir), genre, seed=seed)
 
 
 def dataset_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: master rows, mean score, oldest and newest release year."""
     return analytics.dataset_status(master(spark, tables_dir))
 
 
 def title_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every master row as display text with fallbacks for missing values."""
     return display.title_cards(master(spark, tables_dir))
 
 
 def title_studio_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per master row and studio."""
     return analytics.title_studio_pairs(master(spark, tables_dir))
 
 
 def title_genre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per master row and genre."""
     return analytics.title_genre_pairs(master(spark, tables_dir))
 
 
 def genre_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: titles, mean and best score, titles without a score."""
     return analytics.genre_stats(master(spark, tables_dir))
 
 
 def hidden_gem_pool_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre: how many titles qualify for the random pick, and the best of them."""
     return analytics.hidden_gem_pool_sizes(master(spark, tables_dir))
 
 
 def year_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release year: titles, mean score and scored titles."""
     return analytics.year_distribution(master(spark, tables_dir))
 
 
 def genre_year_top_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-ten ranking of every (release year, genre) pair."""
     return analytics.genre_year_top_rankings(master(spark, tables_dir))
 
 
 def master_key_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog ids held by several master rows, with the GraphQL and CSV rows behind them."""
     r, g, c = conformed(spark, tables_dir)
     return analytics.master_key_fanout(merge.merge_sources(r, g, c), g, c)
 
@@ -299,18 +331,22 @@ def master_key_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def health_report_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per master column."""
     return health.health_report(master(spark, tables_dir))
 
 
 def health_report_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the raw REST records."""
     return health.health_report(read_table(spark, tables_dir, "rest_records"))
 
 
 def health_report_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the raw GraphQL records."""
     return health.health_report(read_table(spark, tables_dir, "graph_records"))
 
 
 def health_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column of the raw CSV export."""
     return health.health_report(read_table(spark, tables_dir, "export_rows"))
 
 
@@ -326,34 +362,42 @@ def _raw3(spark: SparkSession, tables_dir: str):
 
 
 def vocabulary_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw category values per source and column, with row counts."""
     return profiling.vocabulary_profile(*_raw3(spark, tables_dir))
 
 
 def studio_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studio names written in more than one way across the sources."""
     return profiling.studio_name_variants(*_raw3(spark, tables_dir))
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog ids repeated within a source: rows, exact repeats, distinct versions."""
     return profiling.duplicate_key_report(*_raw3(spark, tables_dir))
 
 
 def single_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog ids only one source knows."""
     return profiling.single_source_ids(*_raw3(spark, tables_dir))
 
 
 def title_duplicates_across_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles carried by several catalog ids once case and spaces are ignored."""
     return profiling.title_duplicates_across_ids(master(spark, tables_dir))
 
 
 def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct catalog ids per source (HyperLogLog++), with exact row counts."""
     return profiling.approx_distinct_titles(*_raw3(spark, tables_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and upper percentiles of the positive master scores."""
     return profiling.approx_score_quantiles(master(spark, tables_dir))
 
 
 def approx_top_studios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studios holding more than a set share of all title-studio occurrences."""
     return profiling.approx_top_studios(analytics.title_studio_pairs(master(spark, tables_dir)))
 
 
@@ -361,6 +405,7 @@ def approx_top_studios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl: every page up to the highest seen, whether it landed and its record count."""
     return crawl.page_audit(
         read_table(spark, tables_dir, "page_log"),
         read_table(spark, tables_dir, "rest_records"),
@@ -369,10 +414,12 @@ def page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages a stopped crawl still has to fetch, with the reason."""
     return crawl.crawl_resume_plan(read_table(spark, tables_dir, "page_log"))
 
 
 def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from the last fetch of a page's records to its file landing; late pages flagged."""
     return crawl.landing_lag(
         read_table(spark, tables_dir, "page_log"),
         read_table(spark, tables_dir, "rest_records"),
@@ -384,20 +431,24 @@ def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every menu request checked; those that cannot run get a reason."""
     return requests.lookup_request_validation(read_table(spark, tables_dir, "lookup_requests"), master(spark, tables_dir))
 
 
 def batch_title_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search request answered at once."""
     return requests.batch_title_search(read_table(spark, tables_dir, "lookup_requests"), master(spark, tables_dir))
 
 
 def batch_top_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rankings request answered at once."""
     reqs = read_table(spark, tables_dir, "lookup_requests")
     m = master(spark, tables_dir)
     return requests.batch_top_rankings(reqs, requests.lookup_request_validation(reqs, m), m)
 
 
 def batch_random_pick(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Every surprise request answered at once, each with its own random pick."""
     reqs = read_table(spark, tables_dir, "lookup_requests")
     m = master(spark, tables_dir)
     return requests.batch_random_pick(reqs, requests.lookup_request_validation(reqs, m), m, seed=seed)
