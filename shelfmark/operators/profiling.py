@@ -61,6 +61,23 @@ def studio_name_variants(rest: DataFrame, graph: DataFrame, export: DataFrame) -
     )
 
 
+def studio_canonical_names(rest: DataFrame, graph: DataFrame, export: DataFrame) -> DataFrame:
+    """One canonical spelling per studio: its most frequent written form across the sources.
+
+    Studios are grouped by their trimmed, lower-cased name; the canonical
+    spelling is the form written most often (ties go to the smallest in binary
+    order). Mapping every spelling to it lets studio statistics count one
+    studio once instead of once per spelling.
+    """
+    names = studio_names(rest, graph, export).withColumn("norm", F.lower(F.trim("name")))
+    spellings = names.groupBy("norm", "name").agg(F.count(F.lit(1)).alias("n"))
+    return spellings.groupBy("norm").agg(
+        F.min_by("name", F.struct((-F.col("n")).alias("k"), F.col("name"))).alias("canonical"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("n").alias("occurrences"),
+    )
+
+
 def duplicate_key_report(rest: DataFrame, graph: DataFrame, export: DataFrame) -> DataFrame:
     """Catalog ids repeated within a source: rows, exact repeats and distinct versions."""
     keys = source_keys(rest, graph, export)

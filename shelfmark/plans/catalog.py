@@ -371,6 +371,11 @@ def studio_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.studio_name_variants(*_raw3(spark, tables_dir))
 
 
+def studio_canonical_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per studio (trimmed, lower-cased): its most frequent spelling, how many spellings and occurrences."""
+    return profiling.studio_canonical_names(*_raw3(spark, tables_dir))
+
+
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog ids repeated within a source: rows, exact repeats, distinct versions."""
     return profiling.duplicate_key_report(*_raw3(spark, tables_dir))

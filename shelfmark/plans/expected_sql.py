@@ -509,4 +509,15 @@ FROM (
   WHERE mal_id IS NOT NULL AND title IS NOT NULL AND lower(replace(title, ' ', '')) <> ''
   GROUP BY ALL
 ) GROUP BY title_key HAVING count(*) >= 2"""),
+    "studio_canonical_names": """
+WITH names AS (
+  SELECT unnest(list_transform(studios, lambda x: x.name)) AS name FROM rest_records
+  UNION ALL SELECT unnest(list_transform(studios.nodes, lambda x: x.name)) FROM graph_records
+  UNION ALL SELECT name FROM (SELECT unnest(string_split(studios, ', ')) AS name FROM export_rows) WHERE name <> 'UNKNOWN'
+),
+spellings AS (
+  SELECT lower(trim(name, ' ')) AS norm, name, count(*) AS n FROM names WHERE name IS NOT NULL GROUP BY ALL
+)
+SELECT norm, arg_min(name, (-n, name)) AS canonical, count(*) AS spellings, sum(n)::BIGINT AS occurrences
+FROM spellings GROUP BY norm""",
 }
