@@ -436,8 +436,18 @@ def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every menu request checked; those that cannot run get a reason."""
-    return requests.lookup_request_validation(read_table(spark, tables_dir, "lookup_requests"), master(spark, tables_dir))
+    """Every menu request checked; those that cannot run get a reason and are set aside.
+
+    The invalid requests, with all their inputs and the reason, are written to
+    a quarantine table so they can be inspected or answered later.
+    """
+    reqs = read_table(spark, tables_dir, "lookup_requests")
+    checked = requests.lookup_request_validation(reqs, master(spark, tables_dir))
+    path, rows = publish_parquet(
+        requests.invalid_requests(reqs, checked), table_root(spark, tables_dir, "request_quarantine"), name="quarantine"
+    )
+    log.info("quarantined %d requests at %s", rows, path)
+    return checked
 
 
 def batch_title_search(spark: SparkSession, tables_dir: str) -> DataFrame:

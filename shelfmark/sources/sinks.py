@@ -85,8 +85,7 @@ def publish_parquet(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     rows = int(obs.get["rows"])
-    record = spark.createDataFrame([(version, path, rows, tag)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "commits", version))
+    _commit_record(spark, root, version, path, rows, tag)
     return path, rows
 
 
@@ -105,12 +104,19 @@ def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame:
 CSV_NULL = "\\N"
 
 
+def _commit_record(spark: SparkSession, root: str, version: str, path: str, rows: int | None, tag: str | None) -> None:
+    record = spark.createDataFrame([(version, path, rows, tag)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "commits", version))
+
+
 def write_csv_sample(df: DataFrame, root: str) -> str:
-    """Write ``df`` (already limited) as one CSV file with a header in a new version folder.
+    """Write ``df`` (already limited) as one CSV file with a header, as a new committed version.
 
-    Values are written exactly: no trimming, empty text as ``""`` and NULL as ``\\N``.
+    Values are written exactly: no trimming, empty text as ``""`` and NULL as
+    ``\\N``. The newest committed version replaces earlier samples for readers.
     """
-    path = new_version_path(root)
+    version = new_version_name()
+    path = os.path.join(root, "data", version)
     (
         df.coalesce(1)
         .write.mode("errorifexists")
@@ -122,4 +128,5 @@ def write_csv_sample(df: DataFrame, root: str) -> str:
         .option("emptyValue", '""')
         .csv(path)
     )
+    _commit_record(df.sparkSession, root, version, path, None, None)
     return path
