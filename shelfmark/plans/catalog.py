@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from shelfmark.operators.conform import conform_csv, conform_graph, conform_rest
 from shelfmark.plans.storage import table_root
 from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
 from shelfmark.sources.sinks import CSV_NULL, latest_version, publish_parquet, write_csv_sample
+from shelfmark.sources import pages
 from shelfmark.sources.tables import RawTables, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -110,6 +112,34 @@ def build_master_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MASTER_SCHEMA).parquet(path)
 
 
+def build_master_from_landed(
+    spark: SparkSession,
+    rest_pages: str,
+    graph_pages: str,
+    export_csv: str,
+    allowlist: DataFrame,
+    out_root: str,
+) -> DataFrame:
+    """The entry job from landed files: read the REST and GraphQL page folders and the CSV export,
+    conform, merge and store the master under ``out_root``; return the stored master.
+
+    Pages that do not parse and CSV lines that do not split into the export's
+    fields are written to quarantine tables beside the master (and logged);
+    everything that parses is built from. A failed read or write raises.
+    """
+    rest = pages.read_rest_pages(spark, rest_pages)
+    graph = pages.read_graph_pages(spark, graph_pages)
+    export = pages.read_export_csv(spark, export_csv)
+    for name, landed in (("rest", rest), ("graph", graph), ("csv", export)):
+        path, rows = publish_parquet(landed.quarantine, os.path.join(out_root, f"quarantine_{name}"), name=f"bad_{name}")
+        if rows:
+            log.warning("%s: %d unparsable files or lines set aside at %s", name, rows, path)
+    m = merge.merge_sources(conform_rest(rest.records), conform_graph(graph.records, allowlist), conform_csv(export.records))
+    path, rows = publish_parquet(storage_order(m), os.path.join(out_root, "master"), name="master")
+    log.info("master catalog: %d rows at %s", rows, path)
+    return spark.read.schema(MASTER_SCHEMA).parquet(path)
+
+
 def publish_master_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the master partitioned by release year and return it read back whole.
 
