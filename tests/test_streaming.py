@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-
 from shelfmark.schemas import REST_SCHEMA
 from shelfmark.streaming import jobs
 
