@@ -80,6 +80,11 @@ def publish_parquet(
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     version = new_version_name()
     path = os.path.join(root, "data", version)
+    if partition_by:
+        # Rebalancing on the partition columns gives each folder a few well-sized files:
+        # adaptive execution splits a folder holding a large share of rows over
+        # several tasks and merges small ones, instead of every task writing to every folder.
+        observed = observed.hint("rebalance", *partition_by)
     writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -57,6 +57,7 @@ def append_distinct(path: str, columns: Sequence[str], partition_by: str, within
         order = [partition_by] + ([within] if within else [])
         (
             rows.select(*columns, FINGERPRINT)
+            .hint("rebalance", partition_by)
             .sortWithinPartitions(*order)
             .write.mode("append")
             .partitionBy(partition_by)
