@@ -71,10 +71,10 @@ def _joined_ctes() -> str:
     Each full outer join is written as an inner join (matched pairs) plus, for
     each side, its rows whose key the other side lacks (an anti join against
     the other side's distinct keys, which are combined per task before the
-    shuffle). Adaptive execution can split a hot key of an inner join on
-    either side, which it cannot do for an outer join, so a key holding a
-    large share of either source never lands whole in one task. NULL keys
-    never match and bypass the joins.
+    shuffle; the REST side holds each key once already). Adaptive execution
+    can split a hot key of an inner join on either side, which it cannot do
+    for an outer join, so a key holding a large share of either source never
+    lands whole in one task. NULL keys never match and bypass the joins.
     """
     rg = ("r", "g")
     return f"""
@@ -84,16 +84,14 @@ c AS ({_source("csv", "c")}),
 rk AS (SELECT * FROM r WHERE r_mal_id IS NOT NULL),
 gk AS (SELECT * FROM g WHERE g_mal_id IS NOT NULL),
 ck AS (SELECT * FROM c WHERE c_mal_id IS NOT NULL),
-r_keys AS (SELECT DISTINCT r_mal_id AS _k FROM rk),
 g_keys AS (SELECT DISTINCT g_mal_id AS _k FROM gk),
 c_keys AS (SELECT DISTINCT c_mal_id AS _k FROM ck),
-rg_keys AS (SELECT DISTINCT _k FROM (SELECT _k FROM r_keys UNION ALL SELECT _k FROM g_keys)),
 rg AS (
   SELECT {_cols({"r": "rk", "g": "gk"}, rg)}, gk.g_mal_id AS _key
   FROM gk JOIN rk ON gk.g_mal_id = rk.r_mal_id
   UNION ALL
   SELECT {_cols({"g": "gk"}, rg)}, gk.g_mal_id AS _key
-  FROM gk LEFT ANTI JOIN r_keys ON gk.g_mal_id = r_keys._k
+  FROM gk LEFT ANTI JOIN rk ON gk.g_mal_id = rk.r_mal_id
   UNION ALL
   SELECT {_cols({"r": "rk"}, rg)}, rk.r_mal_id AS _key
   FROM rk LEFT ANTI JOIN g_keys ON rk.r_mal_id = g_keys._k
@@ -103,7 +101,9 @@ joined AS (
   UNION ALL
   SELECT {_cols({"r": "rg", "g": "rg"})} FROM rg LEFT ANTI JOIN c_keys ON rg._key = c_keys._k
   UNION ALL
-  SELECT {_cols({"c": "ck"})} FROM ck LEFT ANTI JOIN rg_keys ON ck.c_mal_id = rg_keys._k
+  SELECT {_cols({"c": "ck"})} FROM ck
+    LEFT ANTI JOIN rk ON ck.c_mal_id = rk.r_mal_id
+    LEFT ANTI JOIN g_keys ON ck.c_mal_id = g_keys._k
   UNION ALL SELECT {_cols({"r": "r"})} FROM r WHERE r.r_mal_id IS NULL
   UNION ALL SELECT {_cols({"g": "g"})} FROM g WHERE g.g_mal_id IS NULL
   UNION ALL SELECT {_cols({"c": "c"})} FROM c WHERE c.c_mal_id IS NULL
