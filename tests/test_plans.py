@@ -65,3 +65,41 @@ def test_rest_dedup_combines_before_shuffle(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_max_by" in text
+
+
+def test_merge_splits_hot_keys_on_both_sides(spark):
+    from shelfmark.operators import merge
+    from shelfmark.schemas import MASTER_COLUMNS, MASTER_SCHEMA
+
+    def source(n, hot, share, seed):
+        df = spark.range(n).select(
+            F.when(F.rand(seed) < share, F.lit(hot)).otherwise(F.col("id") % 2000).alias("mal_id"),
+            F.concat(F.lit("t"), F.col("id").cast("string")).alias("title"),
+            (F.rand(seed + 1) * 10).alias("score"),
+        )
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(MASTER_SCHEMA[c].dataType).alias(c) for c in MASTER_COLUMNS])
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rest = source(8000, 777, 0.0, 1).dropDuplicates(["mal_id"])
+        # A third of the GraphQL rows share one key, a third of the CSV rows another.
+        m = merge.merge_sources(rest, source(30000, 777, 0.33, 3), source(30000, 4242, 0.33, 5))
+        m.collect()
+        text = plan_text(m)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert text.count("SortMergeJoin(skew=true)") >= 2
