@@ -140,6 +140,17 @@ def random_pick(
     return pool.orderBy(draw).limit(1)
 
 
+def head_sample(df: DataFrame, n: int = 100, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order_by``; by default by a hash of the row, then the row itself.
+
+    The default order makes the choice repeatable for the same input and
+    independent of partitioning; it is a per-task top-k, never a full sort.
+    """
+    if order_by is None:
+        order_by = [F.xxhash64(*[F.col(c) for c in df.columns])] + [F.col(c).asc_nulls_first() for c in df.columns]
+    return df.orderBy(*order_by).limit(n)
+
+
 def dataset_status(master: DataFrame) -> DataFrame:
     """One row: number of rows, mean score (zeros included), oldest and newest year."""
     return master.agg(

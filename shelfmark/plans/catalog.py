@@ -159,9 +159,9 @@ def csv_sample_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     always gives the same sample, and the choice is a per-task top-k.
     """
     m = master(spark, tables_dir)
-    flat = m.select(*[flatten_array(F.col(c)).alias(c) if c in ARRAY_COLUMNS else F.col(c) for c in MASTER_COLUMNS])
     order = [F.xxhash64(*[F.col(c) for c in MASTER_COLUMNS])] + [F.col(c).asc_nulls_first() for c in MASTER_COLUMNS]
-    sample = flat.orderBy(*order).limit(SAMPLE_ROWS)
+    chosen = analytics.head_sample(m, SAMPLE_ROWS, order)
+    sample = chosen.select(*[flatten_array(F.col(c)).alias(c) if c in ARRAY_COLUMNS else F.col(c) for c in MASTER_COLUMNS])
     path = write_csv_sample(sample, table_root(spark, tables_dir, "sample"))
     return (
         spark.read.schema(sample.schema)

@@ -85,3 +85,8 @@ def test_published_versions_replace_each_other(spark):
     assert sinks.latest_version(spark, root) == second
     assert sinks.read_published(spark, root).count() == 5
     assert sinks.committed_versions(spark, root) == [first, second]
+
+
+def test_landed_page_audit_tells_empty_from_missing(spark, landed):
+    got = sorted(tuple(r) for r in pages.landed_page_audit(spark, landed, 1, 5).collect())
+    assert got == [(1, True, 2), (2, True, 0), (3, True, 0), (4, False, 0)]
