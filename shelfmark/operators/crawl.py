@@ -111,3 +111,34 @@ def landing_lag(page_log: DataFrame, rest: DataFrame, graph: DataFrame) -> DataF
         )
         .withColumn("late", F.col("lag_seconds") > LATE_AFTER_SECONDS)
     )
+
+
+def crawl_coverage_by_day(page_log: DataFrame, rest: DataFrame, graph: DataFrame) -> DataFrame:
+    """Per source, crawl and UTC landing day: pages landed, failed attempts, bytes and records.
+
+    A day on which a crawl lands few pages or many failed attempts is a
+    stalled crawl. A page landed twice on one day counts once, with its
+    records once; bytes count every landed file.
+    """
+    log = page_log.where(F.col("source").isin(*CRAWL_SOURCES)).withColumn(
+        "day", F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("landed_at")))
+    )
+    ok = F.col("http_status") == 200
+    per_day = log.groupBy("source", "crawl_id", "day").agg(
+        F.count_if(~ok).alias("failed_attempts"), F.sum(F.when(ok, F.col("byte_size")).otherwise(0)).alias("bytes")
+    )
+    landed_pages = log.where(ok).select("source", "crawl_id", "day", "page").distinct()
+    pages = (
+        landed_pages.join(records_per_page(rest, graph), PAGE_KEY, "left")
+        .groupBy("source", "crawl_id", "day")
+        .agg(F.count(F.lit(1)).alias("pages_landed"), F.sum(F.coalesce("records", F.lit(0))).alias("records"))
+    )
+    return per_day.join(pages, ["source", "crawl_id", "day"], "left").select(
+        "source",
+        "crawl_id",
+        "day",
+        F.coalesce("pages_landed", F.lit(0)).cast("bigint").alias("pages_landed"),
+        F.col("failed_attempts").cast("bigint"),
+        F.col("bytes").cast("bigint"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+    )

@@ -462,6 +462,15 @@ def landing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def crawl_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, crawl and landing day: pages landed, failed attempts, bytes and records."""
+    return crawl.crawl_coverage_by_day(
+        read_table(spark, tables_dir, "page_log"),
+        read_table(spark, tables_dir, "rest_records"),
+        read_table(spark, tables_dir, "graph_records"),
+    )
+
+
 # ---- batched menu requests -------------------------------------------------
 
 

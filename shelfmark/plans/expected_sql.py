@@ -520,4 +520,26 @@ spellings AS (
 )
 SELECT norm, arg_min(name, (-n, name)) AS canonical, count(*) AS spellings, sum(n)::BIGINT AS occurrences
 FROM spellings GROUP BY norm""",
+    "crawl_coverage_by_day": """
+WITH log AS (
+  SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM page_log WHERE source IN ('rest', 'graph')
+),
+recs AS (
+  SELECT 'rest' AS source, crawl_id, page, count(*) AS records FROM rest_records GROUP BY ALL
+  UNION ALL SELECT 'graph', crawl_id, page, count(*) FROM graph_records GROUP BY ALL
+),
+per_day AS (
+  SELECT source, crawl_id, day, count_if(http_status <> 200) AS failed_attempts,
+    sum(CASE WHEN http_status = 200 THEN byte_size ELSE 0 END) AS bytes
+  FROM log GROUP BY ALL
+),
+pages AS (
+  SELECT p.source, p.crawl_id, p.day, count(*) AS pages_landed, sum(COALESCE(r.records, 0)) AS records
+  FROM (SELECT DISTINCT source, crawl_id, day, page FROM log WHERE http_status = 200) p
+  LEFT JOIN recs r USING (source, crawl_id, page)
+  GROUP BY ALL
+)
+SELECT d.source, d.crawl_id, d.day, COALESCE(p.pages_landed, 0)::BIGINT AS pages_landed,
+  d.failed_attempts::BIGINT AS failed_attempts, d.bytes::BIGINT AS bytes, COALESCE(p.records, 0)::BIGINT AS records
+FROM per_day d LEFT JOIN pages p USING (source, crawl_id, day)""",
 }
