@@ -110,17 +110,26 @@ def rest_mapping() -> dict[str, Column]:
 
 
 def conform_rest(rest: DataFrame) -> DataFrame:
-    """REST records in master shape, one row per catalog id: the newest fetch wins."""
-    mapping = rest_mapping()
+    """REST records in master shape, one row per catalog id: the newest fetch wins.
+
+    Records fetched at the same instant of the same page are ordered by their
+    conformed values, so the choice between them is the same on every run.
+    """
     recency = [f"_by_{c}" for c in REST_RECENCY]
-    projected = rest.select(
+    return latest_per_key(conformed_with_recency(rest), "mal_id", SNAPSHOT_ORDER).drop(*recency)
+
+
+# Order that picks the newest conformed REST record: fetch order, then the conformed values.
+SNAPSHOT_ORDER = [f"_by_{c}" for c in REST_RECENCY] + [c for c in MASTER_COLUMNS if c != "mal_id"]
+
+
+def conformed_with_recency(records: DataFrame) -> DataFrame:
+    """REST records in master shape plus the fetch order columns that pick the newest."""
+    mapping = rest_mapping()
+    return records.select(
         *[_typed(mapping[c], MASTER_TYPES[c]).alias(c) for c in MASTER_COLUMNS],
         *[F.col(c).alias(f"_by_{c}") for c in REST_RECENCY],
     )
-    # Records fetched at the same instant of the same page are ordered by their
-    # conformed values, so the choice between them is the same on every run.
-    order = recency + [c for c in MASTER_COLUMNS if c != "mal_id"]
-    return latest_per_key(projected, "mal_id", order).drop(*recency)
 
 
 def latest_rest_record(rest: DataFrame) -> DataFrame:

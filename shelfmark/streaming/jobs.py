@@ -9,13 +9,14 @@ counted id), so it grows with the number of windows and ids, not rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.conform import REST_RECENCY, align_schema, rest_mapping
+from shelfmark.operators.conform import SNAPSHOT_ORDER, align_schema, conformed_with_recency
 from shelfmark.schemas import MASTER_COLUMNS, REST_SCHEMA
-from shelfmark.sources.sinks import publish_parquet
 from shelfmark.streaming.sinks import append_distinct, changelog, read_changelog
 
 HOT_ID = 777
@@ -49,17 +50,6 @@ def read_landed_rest(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- latest conformed REST snapshot -----------------------------------------
 
-SNAPSHOT_ORDER = [f"_by_{c}" for c in REST_RECENCY] + [c for c in MASTER_COLUMNS if c != "mal_id"]
-
-
-def conformed_with_recency(records: DataFrame) -> DataFrame:
-    """REST records in master shape plus the fetch order columns that pick the newest."""
-    mapping = rest_mapping()
-    return records.select(
-        *[mapping[c].alias(c) for c in MASTER_COLUMNS], *[F.col(c).alias(f"_by_{c}") for c in REST_RECENCY]
-    )
-
-
 def latest_rest_snapshot(records: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the newest fetched record per catalog id, conformed, as a changelog at ``log_path``.
 
@@ -153,23 +143,54 @@ def land_all(records: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return writer.start()
 
 
-def refresh_master(
-    spark: SparkSession,
-    snapshot_log: str,
-    graph_path: str,
-    export_path: str,
+def master_refresh(
+    rest: DataFrame,
+    graph: DataFrame,
+    export: DataFrame,
+    root: str,
+    checkpoint: str,
     allowlist: DataFrame,
-    master_root: str,
-) -> str:
-    """Publish a new master version from the current REST snapshot and all landed GraphQL and CSV rows.
-
-    Returns the new version's path. Running it twice on the same inputs gives the same rows.
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the stored master under ``root`` current while records of all three sources arrive.
+
+    The three streams are merged into one, so a single writer folds each
+    micro-batch into the stored master as one increment (see
+    ``shelfmark.plans.incremental``): only the ids the batch carries are
+    rebuilt, a stale version of an updated title never survives, and a
+    replayed batch is recognised by its name and skipped.
     """
-    from shelfmark.operators.conform import conform_csv, conform_graph
-    from shelfmark.operators.merge import merge_sources
-
-    rest = read_snapshot(spark, snapshot_log)
-    graph = conform_graph(spark.read.parquet(graph_path), allowlist)
-    export = conform_csv(spark.read.parquet(export_path))
-    path, _ = publish_parquet(merge_sources(rest, graph, export), master_root, name="master_refresh")
-    return path
+    from shelfmark.plans import incremental
+    from shelfmark.schemas import EXPORT_SCHEMA, GRAPH_SCHEMA
+
+    spark = rest.sparkSession
+    incremental.ensure_state(spark, root, allowlist)
+    kinds = {"rest": (rest, REST_SCHEMA), "graph": (graph, GRAPH_SCHEMA), "export": (export, EXPORT_SCHEMA)}
+    parts = [
+        frame.select(
+            *[
+                (F.struct(*[F.col(f.name) for f in sch.fields]) if k == kind else F.lit(None).cast(kinds[k][1])).alias(k)
+                for k in kinds
+            ]
+        )
+        for kind, (frame, sch) in kinds.items()
+    ]
+    merged = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    prefix = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def part(kind):
+            return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+
+        incremental.apply_increment(
+            batch.sparkSession, root, f"{prefix}-{batch_id}", part("rest"), part("graph"), allowlist, part("export")
+        )
+
+    return _start(merged, checkpoint, write, "append", trigger, None)
+
+
+def read_refreshed_master(spark: SparkSession, root: str) -> DataFrame:
+    """The master kept current by ``master_refresh``."""
+    from shelfmark.plans import incremental
+
+    return incremental.read_master(spark, root)
