@@ -15,7 +15,6 @@ from shelfmark.functions import (
     parse_whole_number,
     rescale_score,
     search_key,
-    season_from_text,
     split_list,
     trim_spaces,
 )
@@ -74,8 +73,3 @@ def search_keys(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("kind") == "search").select(
         "request_id", "text", key.alias("search_key"), F.coalesce(key == "", F.lit(True)).alias("blank")
     )
-
-
-def season_of(text_col: str) -> F.Column:
-    """Season of a free-text date column (see ``season_from_text``)."""
-    return season_from_text(F.col(text_col))

@@ -210,3 +210,14 @@ def test_batch_rankings_keep_rows_without_genres(spark):
     valid = rq.lookup_request_validation(reqs, m)
     got = sorted((r.request_id, r.position, r.title) for r in rq.batch_top_rankings(reqs, valid, m).collect())
     assert got == [(1, 1, "no genres"), (1, 2, "comedy"), (1, 3, "empty"), (2, 1, "comedy"), (3, 1, "empty")]
+
+
+def test_priority_merge_over_joined_columns_equals_merge(spark):
+    r = conformed(spark, [{"mal_id": 1, "title": "r", "score": 8.0, "rank": 3.0}])
+    g = conformed(spark, [{"mal_id": 1, "title": "g", "score": 6.0, "status": "FINISHED"}, {"mal_id": None, "title": "n"}])
+    c = conformed(spark, [{"mal_id": 2, "title": "c", "score": 0.0}])
+    prefixed = merge.prefix_columns(r, "r")
+    assert prefixed.columns[:2] == ["r_mal_id", "r_title"] and prefixed.columns[-1] == "_in_r"
+    two_steps = sorted(map(repr, map(tuple, merge.priority_merge(merge.join_sources(r, g, c)).collect())))
+    one_step = sorted(map(repr, map(tuple, merge.merge_sources(r, g, c).collect())))
+    assert two_steps == one_step and len(one_step) == 3

@@ -94,3 +94,10 @@ def test_request_counts_distinct_sessions(spark):
         q.stop()
     got = sorted((r.kind, r.requests, r.sessions) for r in jobs.read_request_counts(spark, log).collect())
     assert got == [("search", 3, 2), ("status", 1, 1)]
+
+
+def test_land_all_keeps_repeats_exactly_once(spark):
+    a, b = rest_row(1, T0), rest_row(2, T0)
+    base = run_twice(spark, lambda s, base, ck: jobs.land_all(s, os.path.join(base, "all"), ck), [[a, a], [b, a]])
+    got = sorted(r.mal_id for r in spark.read.parquet(os.path.join(base, "all")).collect())
+    assert got == [1, 1, 1, 2]
