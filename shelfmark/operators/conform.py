@@ -208,12 +208,15 @@ def graph_mapping(studios: Column) -> dict[str, Column]:
     }
 
 
-def graph_studios(graph: DataFrame, allowlist: DataFrame, column: str = "studio_name"):
+def graph_studios(graph: DataFrame, allowlist, column: str = "studio_name"):
     """Return ``(frame, studios_column)`` with allow-listed studios for each GraphQL row.
 
     A short allow-list (the usual case) is folded into the projection as a
     literal array, so no join or shuffle is needed; a long one is joined.
+    ``allowlist`` is a DataFrame, or a list of names already read.
     """
+    if isinstance(allowlist, (list, tuple)):
+        return graph, allowlist_filter(graph_studio_names(graph), list(allowlist))
     allowed = read_allowlist(allowlist, column)
     if allowed is not None:
         return graph, allowlist_filter(graph_studio_names(graph), allowed)
@@ -221,7 +224,7 @@ def graph_studios(graph: DataFrame, allowlist: DataFrame, column: str = "studio_
     return joined, F.col("_studios")
 
 
-def conform_graph(graph: DataFrame, allowlist: DataFrame) -> DataFrame:
+def conform_graph(graph: DataFrame, allowlist) -> DataFrame:
     """GraphQL records in master shape; every row kept, scores rescaled, studios allow-listed."""
     frame, studios = graph_studios(graph, allowlist)
     return align_schema(frame, graph_mapping(studios))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.conform import SNAPSHOT_ORDER, align_schema, conformed_with_recency
+from shelfmark.operators.conform import SNAPSHOT_ORDER, align_schema, conformed_with_recency, read_allowlist
 from shelfmark.schemas import MASTER_COLUMNS, REST_SCHEMA
 from shelfmark.streaming.sinks import append_distinct, changelog, read_changelog
 
@@ -165,6 +165,10 @@ def master_refresh(
 
     spark = rest.sparkSession
     incremental.ensure_state(spark, root, allowlist)
+    # The allow-list is read once (size checked) for every micro-batch of this run.
+    allowed = read_allowlist(allowlist)
+    if allowed is None:
+        allowed = allowlist
     kinds = {"rest": (rest, REST_SCHEMA), "graph": (graph, GRAPH_SCHEMA), "export": (export, EXPORT_SCHEMA)}
     parts = [
         frame.select(
@@ -183,7 +187,7 @@ def master_refresh(
             return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
 
         incremental.apply_increment(
-            batch.sparkSession, root, f"{prefix}-{batch_id}", part("rest"), part("graph"), allowlist, part("export")
+            batch.sparkSession, root, f"{prefix}-{batch_id}", part("rest"), part("graph"), allowed, part("export")
         )
 
     return _start(merged, checkpoint, write, "append", trigger, None)
