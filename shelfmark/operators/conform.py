@@ -161,6 +161,9 @@ def graph_studios_joined(graph: DataFrame, allowlist: DataFrame, column: str = "
     """Allow-list filtering as a join, for allow-lists too long to inline.
 
     Adds ``_studios``: kept names, first-seen order, ["Unknown"] when none.
+    Each row is tagged with an id straight off the scan (file split and
+    position), so both uses of the rows see the same ids; the names are
+    regrouped per row, which holds at most that row's own studios.
     """
     keyed = graph.withColumn("_row", F.monotonically_increasing_id())
     names = keyed.select(
