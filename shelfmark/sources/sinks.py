@@ -37,16 +37,22 @@ def _missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+def _commit_folder(root: str, tag: str | None) -> str:
+    """Commit records are filed by tag, so a lookup for one tag reads only its own records."""
+    return os.path.join(root, "commits", f"tag={tag or 'none'}")
+
+
 def committed_versions(spark: SparkSession, root: str, tag: str | None = None) -> list[str]:
     """Paths of the committed versions under ``root``, oldest first (empty when none).
 
     With ``tag``, only versions committed with that tag count.
     """
+    folder = _commit_folder(root, tag) if tag else os.path.join(root, "commits")
     try:
         rows = (
             spark.read.schema(COMMIT_SCHEMA)
             .option("recursiveFileLookup", "true")
-            .json(os.path.join(root, "commits"))
+            .json(folder)
             .select("version", "path", "tag")
             .collect()
         )
@@ -111,7 +117,7 @@ CSV_NULL = "\\N"
 
 def _commit_record(spark: SparkSession, root: str, version: str, path: str, rows: int | None, tag: str | None) -> None:
     record = spark.createDataFrame([(version, path, rows, tag)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "commits", version))
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(_commit_folder(root, tag), version))
 
 
 def write_csv_sample(df: DataFrame, root: str) -> str:
