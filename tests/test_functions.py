@@ -105,3 +105,26 @@ def test_display_rounding_and_bar(spark, ansi):
     df = spark.createDataFrame([(8.125,), (7.9,), (2.675,)], "x double")
     got = [tuple(r) for r in df.select(two_decimals(F.col("x")), score_bar(F.col("x"))).collect()]
     assert got == [("8.13", "+" * 16), ("7.90", "+" * 15), ("2.68", "+" * 5)]
+
+
+def test_consensus_matches_a_plain_python_mean(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    score = st.one_of(st.none(), st.just(0.0), st.floats(min_value=0.01, max_value=10.0, allow_nan=False))
+    cases = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(st.tuples(score, score, score))
+    def collect(triple):
+        cases.append(triple)
+
+    collect()
+    df = spark.createDataFrame(cases, "a double, b double, c double")
+    got = [r[0] for r in df.select(consensus_score(F.col("a"), F.col("b"), F.col("c"))).collect()]
+    for triple, value in zip(cases, got):
+        usable = [s for s in triple if s is not None and s != 0]
+        total = 0.0
+        for s in triple:
+            total += s if (s is not None and s != 0) else 0.0
+        assert value == (total / len(usable) if usable else 0.0)
