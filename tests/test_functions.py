@@ -128,3 +128,20 @@ def test_consensus_matches_a_plain_python_mean(spark):
         for s in triple:
             total += s if (s is not None and s != 0) else 0.0
         assert value == (total / len(usable) if usable else 0.0)
+
+
+def test_split_list_joins_back_to_the_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=80, deadline=None)
+    @given(st.lists(st.sampled_from(["Action", "Sci-Fi", " padded ", "", "a,b", "UNKNOWN", "ü"]), max_size=5))
+    def collect(parts):
+        texts.append(", ".join(parts))
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = [r[0] for r in df.select(F.array_join(split_list(F.col("x")), ", ")).collect()]
+    assert got == texts
