@@ -221,3 +221,12 @@ def test_priority_merge_over_joined_columns_equals_merge(spark):
     two_steps = sorted(map(repr, map(tuple, merge.priority_merge(merge.join_sources(r, g, c)).collect())))
     one_step = sorted(map(repr, map(tuple, merge.merge_sources(r, g, c).collect())))
     assert two_steps == one_step and len(one_step) == 3
+
+
+def test_health_wrapper_with_data_list(spark):
+    df = spark.createDataFrame(
+        [(None, None), ({"data": []}, "x"), ({"data": None}, "Unknown"), ({"data": [{"name": "a"}]}, "N/A")],
+        "producers struct<data: array<struct<name: string>>>, label string",
+    )
+    row = health.health_report(df).first()
+    assert (row.producers, row.label) == (2, 3)
