@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmark.llm import token_counts
+from shelfmark.llm import packing, token_counts, token_files
+from shelfmark.plans.storage import table_root
+from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
 
 
@@ -18,3 +21,17 @@ def tokenizer_file(name: str) -> str:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in training sequences of at most 2048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ids of all documents to token files and read back where each document lies, with a checksum of its ids."""
+    folder = new_version_path(table_root(spark, tables_dir, "token_files"))
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tokens import Encoder
+from shelfmark.llm.tokens import encoder
 
 BATCH_BYTES = 8 << 20
 
@@ -34,9 +34,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, key: str =
     kind = docs.schema[key].dataType
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        known = encoder(tokenizer)
         for batch in batches:
-            n = [len(ids) // 4 for part in even_batches(batch.column(1)) for ids in encoder.encode(part.to_pylist())]
+            n = [len(ids) // 4 for part in even_batches(batch.column(1)) for ids in known.encode(part.to_pylist())]
             size = pa.compute.binary_length(batch.column(1)).fill_null(0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), size, pa.array(n, pa.int64())], ["key", "n_bytes", "n_tokens"])
 

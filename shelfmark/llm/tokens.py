@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from struct import pack
 
 from tokenizers import Tokenizer
@@ -48,3 +49,9 @@ class Encoder(dict):
             yield b"".join(map(self.__getitem__, stretches(text or "")))
             if len(self) > self.remembered:
                 self.clear()
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python process, so that a task finds what earlier ones have met."""
+    return Encoder(path)
