@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import packing, token_counts, token_files
+from shelfmark.llm import language, mixing, near_texts, packing, token_counts, token_files
 from shelfmark.plans.storage import table_root
 from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
@@ -35,3 +35,21 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    told = language.language_of("text", language.fit_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), told.alias("told")).select("doc_id", "held_out", "told.*")
+
+
+def near_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among those that links of 4 bits reach."""
+    return near_texts.group_near_texts(read_table(spark, tables_dir, "documents"), words=4, distance=4)
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents as one epoch of a mixture in which large sources weigh less than their size, in shuffled order."""
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), copy="copy")

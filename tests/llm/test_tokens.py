@@ -72,9 +72,10 @@ def test_packing_keeps_every_piece_and_leaves_no_gap(spark, tokenizer_path):
 def test_groups_exchange_what_they_cannot_fill(spark):
     pieces = spark.range(4_000).selectExpr("id", "1 + pmod(xxhash64(id), 100) AS length")
     lengths = np.array([r.length for r in pieces.collect()])
-    got = packing.arrange(pieces, capacity=100, share=300)
+    got, alone = (packing.arrange(pieces, capacity=100, share=300, exchanges=n) for n in (4, 0))
     assert got.count() == 4_000
-    assert got.select("sequence_id").distinct().count() <= 1.01 * packing.fewest_bins(lengths, 100)
+    exchanged, separate = (rows.select("sequence_id").distinct().count() for rows in (got, alone))
+    assert packing.fewest_bins(lengths, 100) <= exchanged < separate
 
 
 def exact_bins(lengths, capacity):
