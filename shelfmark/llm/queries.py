@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import language, mixing, near_texts, packing, token_counts, token_files
+from shelfmark.llm import language, mixing, near_texts, near_vectors, packing, token_counts, token_files
 from shelfmark.plans.storage import table_root
 from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
@@ -53,3 +53,8 @@ def near_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents as one epoch of a mixture in which large sources weigh less than their size, in shuffled order."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"), copy="copy")
+
+
+def near_embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of all vectors whose cosine is at least 0.95."""
+    return near_vectors.link_near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
