@@ -41,7 +41,7 @@ def test_half_changed_texts_are_closer_than_others(spark):
     got = fingerprints.fingerprint_texts(rows, ["id"], ["text", "edited", "other"])
     near = fingerprints.likeness
     same, edited, other = got.agg(F.min(near("text", "text")), F.avg(near("text", "edited")), F.avg(near("text", "other"))).first()
-    assert same == 1 and abs(edited - 0.7) < 0.1 and other < 0.15
+    assert same == 1 and abs(edited - 0.5) < 0.1 and other < 0.15  # half of the terms are shared
 
 
 @pytest.mark.parametrize("radius", [0, 3, 6])
