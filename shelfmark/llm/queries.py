@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import language, mixing, near_texts, near_vectors, packing, token_counts, token_files
+from shelfmark.llm import extraction, language, mixing, near_texts, near_vectors, packing, token_counts, token_files
 from shelfmark.plans.storage import table_root
 from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
@@ -58,3 +58,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and components of all vectors whose cosine is at least 0.95."""
     return near_vectors.link_near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_pages(read_table(spark, tables_dir, "pages"))
