@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import extraction, language, mixing, near_texts, near_vectors, packing, token_counts, token_files
+from shelfmark.llm import extraction, language, mixing, near_texts, near_vectors, packing, perplexity, token_counts, token_files
 from shelfmark.plans.storage import table_root
 from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
@@ -63,3 +63,11 @@ def near_embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
+    scored = perplexity.score_texts(docs, "learn", new_version_path(table_root(spark, tables_dir, "text_scores")))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
