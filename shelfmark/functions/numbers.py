@@ -50,4 +50,4 @@ def sum_as_exact(c: Column) -> Column:
     A double sum depends on the order partitions are combined in; a decimal sum
     does not, so the mean is the same on every run and every cluster size.
     """
-    return F.sum(c.cast("decimal(28,9)")).cast("double")
+    return F.sum(c.cast("decimal(28,17)")).cast("double")

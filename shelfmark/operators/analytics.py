@@ -9,6 +9,7 @@ grouped top-k as a ranked window that Spark pre-limits per map task.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,9 +70,9 @@ def filter_year(master: DataFrame, year=None) -> DataFrame:
 
 
 def filter_genre(master: DataFrame, genre: str | None = None) -> DataFrame:
-    """Keep rows whose genres hold ``genre`` (trimmed, any case); no filter when None."""
+    """Keep rows whose genres hold ``genre`` (trimmed, any case); no filter when None or blank."""
     g = clean_genre(genre)
-    return master if g is None else master.where(has_genre(g))
+    return master if not g else master.where(has_genre(g))
 
 
 def filter_min_score(master: DataFrame, min_score: float = DEFAULT_MIN_SCORE) -> DataFrame:
@@ -92,13 +93,15 @@ def filter_title(master: DataFrame, text: str) -> DataFrame:
     )
 
 
-def sql_view(df: DataFrame, sql: str, name: str = "master", args: dict | None = None) -> DataFrame:
-    """Run parameterised SQL over ``df``, referenced in the text as ``{name}``.
+def sql_over(df: DataFrame, sql: str, values: dict, name: str = "master") -> DataFrame:
+    """The rows of one SELECT over ``df``, which the statement calls ``name``.
 
-    Values go in ``args`` and are referenced as ``:param`` markers, so user
-    text is never pasted into the statement.
+    ``values`` fill the statement's ``:named`` parameters, so user text is never
+    pasted into it. Only a query fits in the brackets; anything else fails to parse.
     """
-    return df.sparkSession.sql(sql, args=args or {}, **{name: df})
+    view = f"{name}_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(f"WITH {name} AS (SELECT * FROM {view}) SELECT * FROM (\n{sql}\n)", args=values)
 
 
 def title_search(master: DataFrame, text: str) -> DataFrame:
@@ -128,16 +131,18 @@ def random_pick(
     """One uniformly random row among those of ``genre`` scoring at least ``min_score``.
 
     The genre filter always applies: a blank or missing genre gives no row.
-    With a seed the choice is a hash of the seed and the row's content, so it
+    With a seed the draw is a hash of the seed and the row's content, so it
     does not depend on partitioning and the same seed gives the same row.
+    Identical rows hash alike; they are drawn together, as often as they repeat.
     """
     g = clean_genre(genre) or ""
     pool = filter_min_score(master.where(F.lit(g != "") & has_genre(g)), min_score)
     if seed is None:
-        draw = F.rand()
-    else:
-        draw = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in MASTER_COLUMNS])
-    return pool.orderBy(draw).limit(1)
+        return pool.orderBy(F.rand()).limit(1)
+    # The smallest of n exponential draws is distributed as one draw over n.
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), *pool.columns), 11) + 1) / F.lit(2.0**53)
+    copies = pool.groupBy(*pool.columns).agg(F.count("*").alias("_copies"))
+    return copies.orderBy(-F.log(uniform) / F.col("_copies")).limit(1).drop("_copies")
 
 
 def head_sample(df: DataFrame, n: int = 100, order_by: Sequence[Column] | None = None) -> DataFrame:

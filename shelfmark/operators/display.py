@@ -10,7 +10,7 @@ from shelfmark.functions import flatten_array
 
 def two_decimals(c: Column) -> Column:
     """A number rounded half-up to two decimals, as text ("8.125" gives "8.13")."""
-    return F.round(c.cast("decimal(30,10)"), 2).cast("string")
+    return F.round(c.cast("decimal(38,17)"), 2).cast("string")
 
 
 def _text_or(c: Column, fallback: str) -> Column:

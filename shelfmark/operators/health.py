@@ -14,6 +14,7 @@ Which rule applies to a column depends on its data type:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +72,24 @@ def health_report(df: DataFrame, sentinels=DEFAULT_SENTINELS, collections=DEFAUL
         for f in df.schema.fields
     ]
     return df.agg(*aggs)
+
+
+# Text that spells the number zero, outer spaces allowed.
+ZERO_TEXT = r"^ *[+-]?(0+([.]0*)?|[.]0+) *$"
+
+
+def zero_report(datasets: dict[str, DataFrame], texts: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Per dataset and numeric column, how many rows hold a zero, and how many rows there are.
+
+    ``texts`` names, by dataset, the columns that hold numbers as text; in the
+    other datasets every numeric column counts. Each dataset is read once.
+    """
+    parts = []
+    for dataset, df in datasets.items():
+        numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+        columns = texts.get(dataset, numeric)
+        zero = {c: F.col(c).rlike(ZERO_TEXT) if dataset in texts else F.col(c) == 0 for c in columns}
+        counts = df.agg(F.count("*").alias("rows"), *[F.count_if(zero[c]).alias(f"zeros_{c}") for c in columns])
+        each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"zeros_{c}").alias("zeros")) for c in columns])
+        parts.append(counts.select(F.lit(dataset).alias("dataset"), F.inline(each), "rows"))
+    return reduce(DataFrame.unionByName, parts)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import parse_whole_number, search_key, split_list, struct_names
+from shelfmark.functions.numbers import sum_as_exact
 
 # Category columns whose raw values each source's vocabulary profile lists.
 VOCABULARY_COLUMNS = {
@@ -78,6 +79,27 @@ def studio_canonical_names(rest: DataFrame, graph: DataFrame, export: DataFrame)
     )
 
 
+def studio_stats_canonical(master: DataFrame, rest: DataFrame, graph: DataFrame, export: DataFrame) -> DataFrame:
+    """Studio statistics that count a studio once however it is written.
+
+    Names are the same when equal without outer spaces and case. A master row
+    counts once per studio. A studio goes by its most frequent spelling in the
+    sources, ties by binary order; unknown ones are one studio, "Unknown".
+    """
+    names = studio_names(rest, graph, export).select(F.trim("name").alias("name"))
+    spellings = names.groupBy(F.lower("name").alias("norm"), "name").count()
+    canonical = spellings.groupBy("norm").agg(F.min_by("name", F.struct(-F.col("count"), "name")).alias("studio"))
+    once = F.array_distinct(F.transform("studios", lambda s: F.lower(F.trim(s))))
+    held = master.select("mal_id", "score", F.explode(once).alias("norm")).where("norm <> ''")
+    stats = held.groupBy("norm").agg(
+        F.try_divide(sum_as_exact(F.col("score")), F.count("score").cast("double")).alias("avg_score"),
+        F.count("mal_id").alias("title_count"),
+        F.max("score").alias("top_score"),
+    )
+    name = F.when(F.col("norm") == "unknown", "Unknown").otherwise(F.coalesce("studio", "norm"))
+    return stats.join(canonical, "norm", "left").select(name.alias("studio"), "avg_score", "title_count", "top_score")
+
+
 def duplicate_key_report(rest: DataFrame, graph: DataFrame, export: DataFrame) -> DataFrame:
     """Catalog ids repeated within a source: rows, exact repeats and distinct versions."""
     keys = source_keys(rest, graph, export)

@@ -46,6 +46,10 @@ def joined_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MASTER_INPUTS = ("rest_records", "graph_records", "export_rows", "studio_allowlist")
 
+# Raise this with every change to what the conform and merge rules produce, so
+# that a master stored under the old rules is built again.
+RULES_VERSION = 2
+
 
 def compute_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master catalog rows, computed lazily from the raw tables."""
@@ -62,20 +66,21 @@ def storage_order(df: DataFrame) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, names=MASTER_INPUTS) -> str:
-    """A digest of the files behind the master's inputs (path, size, modification time).
+    """A digest of the master's rules and the files behind its inputs (path, size, modification time).
 
-    Only the file listing is read, never the contents. A stored master tagged
-    with the same digest was built from exactly these files.
+    Only the file listing is read, never the contents, and the executors combine
+    it to one row. A stored master tagged with the same digest was built from
+    exactly these files by the same rules.
     """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load([table_path(tables_dir, n) for n in names])
-        .select("path", "length", F.col("modificationTime").cast("string").alias("mtime"))
-        .collect()
+        .select("path", "length", F.unix_micros("modificationTime").alias("changed"))
     )
-    text = "\n".join(sorted(f"{r.path}|{r.length}|{r.mtime}" for r in listing))
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+    marks = [F.xxhash64(F.lit(i), "path", "length", "changed").cast("decimal(20)") for i in range(2)]
+    total = listing.agg(F.count("*"), *[F.sum(m) for m in marks]).first()
+    return hashlib.sha256(repr((RULES_VERSION, *map(str, total))).encode("utf-8")).hexdigest()
 
 
 def master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,6 +411,39 @@ def studio_canonical_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.studio_canonical_names(*_raw3(spark, tables_dir))
 
 
+def studio_stats_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studio statistics over canonical names, so that a studio written in several ways counts once."""
+    return profiling.studio_stats_canonical(master(spark, tables_dir), *_raw3(spark, tables_dir))
+
+
+# Numbers that the CSV export holds as text.
+EXPORT_NUMBERS = ("anime_id", "score", "episodes", "rank", "popularity", "favorites", "scored_by", "members")
+
+
+def zero_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zeros per numeric column of the three sources and the master: placeholders that a check for missing values overlooks."""
+    rest, graph, export = _raw3(spark, tables_dir)
+    datasets = {"rest": rest, "graph": graph, "csv": export, "master": master(spark, tables_dir)}
+    return health.zero_report(datasets, {"csv": EXPORT_NUMBERS})
+
+
+TITLES_WITH_TEXT = """
+SELECT type, count(*) AS titles, max(score) AS top_score FROM master
+WHERE release_year BETWEEN :first_year AND :last_year AND contains(title_english, :text)
+GROUP BY type"""
+
+
+def sql_over_master(spark: SparkSession, tables_dir: str, sql: str = TITLES_WITH_TEXT, **values) -> DataFrame:
+    """The rows of one SELECT over the table ``master``; ``values`` fill its named parameters and are never read as SQL.
+
+    By default, titles and best score per type among the English titles of two decades that hold "It's".
+    Any statement other than a query is an error, as is a parameter without a value.
+    """
+    if sql is TITLES_WITH_TEXT:
+        values = {"first_year": 2000, "last_year": 2019, "text": "It's"} | values
+    return analytics.sql_over(master(spark, tables_dir), sql, values)
+
+
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog ids repeated within a source: rows, exact repeats, distinct versions."""
     return profiling.duplicate_key_report(*_raw3(spark, tables_dir))

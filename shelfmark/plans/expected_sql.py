@@ -161,7 +161,7 @@ def with_master(body: str) -> str:
 
 
 def _avg(c: str = "score") -> str:
-    return f"CAST(sum(CAST({c} AS DECIMAL(28,9))) AS DOUBLE) / count({c})"
+    return f"CAST(sum(CAST({c} AS DECIMAL(28,17))) AS DOUBLE) / count({c})"
 
 
 def _prefixed(p: str) -> str:
@@ -422,7 +422,7 @@ FROM (SELECT mal_id, score, unnest(studios) AS studio FROM master) GROUP BY stud
     + ","
     + _studio_ctes()
     + """
-SELECT rank, studio, CAST(round(CAST(avg_score AS DECIMAL(30,10)), 2) AS VARCHAR) AS score_text,
+SELECT rank, studio, CAST(round(CAST(CAST(avg_score AS VARCHAR) AS DECIMAL(38,17)), 2) AS VARCHAR) AS score_text,
   repeat('+', CAST(floor(avg_score * 2) AS INTEGER)) AS bar, title_count
 FROM studio_trends ORDER BY rank""",
     "dataset_status": with_master(f"""
@@ -432,7 +432,7 @@ FROM master"""),
     "title_cards": with_master("""
 SELECT title,
   CASE WHEN mal_id IS NOT NULL AND mal_id <> 0 THEN CAST(mal_id AS VARCHAR) ELSE 'N/A' END AS id_text,
-  CASE WHEN score IS NOT NULL AND score <> 0 THEN CAST(round(CAST(score AS DECIMAL(30,10)), 2) AS VARCHAR) || '/10' ELSE 'N/A' END AS score_text,
+  CASE WHEN score IS NOT NULL AND score <> 0 THEN CAST(round(CAST(CAST(score AS VARCHAR) AS DECIMAL(38,17)), 2) AS VARCHAR) || '/10' ELSE 'N/A' END AS score_text,
   CASE WHEN rank > 0 THEN '#' || CAST(CAST(trunc(rank) AS BIGINT) AS VARCHAR) ELSE 'N/A' END AS rank_text,
   CASE WHEN episodes IS NOT NULL AND episodes <> 0 THEN CAST(CAST(trunc(episodes) AS BIGINT) AS VARCHAR) ELSE '0' END AS episodes_text,
   CASE WHEN favorites IS NOT NULL AND favorites <> 0 THEN CAST(CAST(trunc(favorites) AS BIGINT) AS VARCHAR) ELSE '0' END AS favorites_text,
@@ -509,6 +509,33 @@ FROM (
   WHERE mal_id IS NOT NULL AND title IS NOT NULL AND lower(replace(title, ' ', '')) <> ''
   GROUP BY ALL
 ) GROUP BY title_key HAVING count(*) >= 2"""),
+    "sql_over_master": with_master("""
+SELECT type, count(*) AS titles, max(score) AS top_score FROM master
+WHERE release_year BETWEEN 2000 AND 2019 AND contains(title_english, 'It''s') GROUP BY type"""),
+    "studio_stats_canonical": with_master(f"""
+SELECT CASE WHEN s.norm = 'unknown' THEN 'Unknown' ELSE any_value(n.studio) END AS studio,
+  {_avg()} AS avg_score, count(mal_id) AS title_count, max(score) AS top_score
+FROM (SELECT mal_id, score, unnest(list_distinct(list_transform(studios, lambda x: lower(trim(x, ' '))))) AS norm FROM master) s
+LEFT JOIN (
+  SELECT lower(name) AS norm, arg_min(name, (-n, name)) AS studio
+  FROM (SELECT trim(name, ' ') AS name, count(*) AS n FROM (
+    SELECT unnest(list_transform(studios, lambda x: x.name)) AS name FROM rest_records
+    UNION ALL SELECT unnest(list_transform(studios.nodes, lambda x: x.name)) FROM graph_records
+    UNION ALL SELECT unnest(string_split(studios, ', ')) FROM export_rows) GROUP BY ALL)
+  GROUP BY ALL) n ON n.norm = s.norm
+WHERE s.norm <> '' GROUP BY s.norm"""),
+    "zero_check_report": with_master("\nUNION ALL ".join(
+        f"SELECT '{dataset}' AS dataset, '{c}' AS column_name, "
+        + (f"count_if(TRY_CAST(trim({c}, ' ') AS DOUBLE) = 0)" if dataset == "csv" else f"count_if({c} = 0)")
+        + f" AS zeros, count(*) AS rows FROM {table}"
+        for dataset, table, columns in (
+            ("rest", "rest_records", "mal_id crawl_id page episodes score scored_by rank popularity members favorites year"),
+            ("graph", "graph_records", "id idMal crawl_id page episodes duration seasonYear averageScore popularity favourites"),
+            ("csv", "export_rows", "anime_id score episodes rank popularity favorites scored_by members"),
+            ("master", "master", "mal_id release_year score episodes favorites rank"),
+        )
+        for c in columns.split()
+    )),
     "studio_canonical_names": """
 WITH names AS (
   SELECT unnest(list_transform(studios, lambda x: x.name)) AS name FROM rest_records

@@ -15,6 +15,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,9 @@ def new_version_path(root: str) -> str:
     return os.path.join(root, new_version_name())
 
 
-def _missing(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+def is_missing(err: AnalysisException) -> bool:
+    """True if a read failed because its path is not there; any other failure must stop the caller."""
+    return err.getCondition() == "PATH_NOT_FOUND"
 
 
 def _commit_folder(root: str, tag: str | None) -> str:
@@ -56,8 +57,8 @@ def committed_versions(spark: SparkSession, root: str, tag: str | None = None) -
             .select("version", "path", "tag")
             .collect()
         )
-    except Exception as err:
-        if _missing(err):
+    except AnalysisException as err:
+        if is_missing(err):
             return []
         raise
     return [r.path for r in sorted(rows, key=lambda r: r.version) if tag is None or r.tag == tag]

@@ -12,24 +12,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfmark.sources.sinks import is_missing
 
 FINGERPRINT = "_row_hash"
 BATCH = "_batch_id"
 
 
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a SHA-256 fingerprint of the row's full content (NULLs and empties kept distinct)."""
-    body = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    """Add a SHA-256 fingerprint of the row's full content (NULLs and empties kept distinct).
+
+    Timestamps count in microseconds since 1970, whatever the session's time zone.
+    """
+    times = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"}
+    values = [F.unix_micros(c).alias(c) if c in times else F.col(c) for c in columns]
+    body = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
     return df.withColumn(FINGERPRINT, F.sha2(body, 256))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err) or "does not exist" in str(err):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if is_missing(err):
             return None
         raise
 
@@ -47,7 +56,7 @@ def append_distinct(path: str, columns: Sequence[str], partition_by: str, within
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = fingerprint(batch, columns).dropDuplicates([partition_by, FINGERPRINT])
-        old = _existing(spark, path)
+        old = _existing(spark, path, rows.schema)
         if old is not None:
             touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
             seen = old.where(F.col(partition_by).isin(touched))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import analytics, crawl, health, merge
+from shelfmark.operators import analytics, crawl, display, health, merge, profiling
 from shelfmark.operators.conform import align_schema, conform_rest
 from shelfmark.schemas import MASTER_COLUMNS, MASTER_SCHEMA, REST_SCHEMA
 
@@ -169,11 +170,42 @@ def test_full_outer_join_matches_plain_full_outer(spark):
     assert got == want
 
 
-def test_sql_view_binds_parameters(spark):
+def test_sql_over_the_master_binds_parameters(spark):
     # Made-up title with SQL wildcards and a quote, bound as a parameter.
     m = master_rows(spark, [{"mal_id": 1, "title": "it's 100%"}, {"mal_id": 2, "title": "its 1000"}])
-    out = analytics.sql_view(m, "SELECT mal_id FROM {master} WHERE title = :t", args={"t": "it's 100%"}).collect()
+    out = analytics.sql_over(m, "SELECT mal_id FROM master WHERE title = :t", {"t": "it's 100%"}).collect()
     assert [r.mal_id for r in out] == [1]
+    for bad, values in (("SELECT mal_id FROM master WHERE title = :t", {}), ("SHOW TABLES", {}), ("SELECT 1; SELECT 2", {}), ("SELECT nothing FROM master", {})):
+        with pytest.raises(Exception):
+            analytics.sql_over(m, bad, values).collect()
+
+
+def test_blank_genre_is_no_filter(spark):
+    m = master_rows(spark, [{"mal_id": 1, "genres": ["Drama"]}, {"mal_id": 2, "genres": None}])
+    assert {r.mal_id for r in analytics.filter_genre(m, " ").collect()} == {1, 2}
+    assert {r.mal_id for r in analytics.filter_genre(m, " drama ").collect()} == {1}
+
+
+def test_scores_are_rounded_once(spark):
+    m = master_rows(spark, [{"mal_id": 1, "score": 7.98499999999}, {"mal_id": 2, "score": 7.985}])
+    assert {r.id_text: r.score_text for r in display.title_cards(m).collect()} == {"1": "7.98/10", "2": "7.99/10"}
+
+
+def test_canonical_studio_counts_once(spark):
+    names = "array<struct<name string>>"
+    rest = spark.createDataFrame([([("Ufo",), ("UFO",)],), ([("UFO ",)],)], f"studios {names}")
+    graph = spark.createDataFrame([(([("unknown",)],),)], f"studios struct<nodes {names}>")
+    export = spark.createDataFrame([("ufo, Bee",), ("UNKNOWN",)], "studios string")
+    rows = [{"mal_id": 1, "score": 8.0, "studios": ["ufo", " UFO", ""]}, {"mal_id": None, "score": 0.0, "studios": ["Ufo"]}, {"mal_id": 3, "score": 5.0, "studios": ["UNKNOWN", None]}]
+    got = profiling.studio_stats_canonical(master_rows(spark, rows), rest, graph, export).collect()
+    assert {tuple(r) for r in got} == {("UFO", 4.0, 1, 8.0), ("Unknown", 5.0, 1, 5.0)}
+
+
+def test_zero_report_reads_numbers_in_text(spark):
+    text = spark.createDataFrame([("0", "x"), (" 0.0 ", ""), ("UNKNOWN", "10"), (None, "-0")], "a string, b string")
+    plain = spark.createDataFrame([(0, 1.5, "0"), (None, 0.0, "0")], "a int, b double, c string")
+    got = health.zero_report({"text": text, "plain": plain}, {"text": ("a", "b")}).collect()
+    assert {tuple(r) for r in got} == {("text", "a", 2, 4), ("text", "b", 1, 4), ("plain", "a", 1, 2), ("plain", "b", 1, 2)}
 
 
 def test_fill_defaults(spark):

@@ -103,3 +103,10 @@ def test_merge_splits_hot_keys_on_both_sides(spark):
             else:
                 spark.conf.set(k, v)
     assert text.count("SortMergeJoin(skew=true)") >= 2
+
+
+def test_changed_rules_call_for_a_new_master(spark, tiny_dir, monkeypatch):
+    before = catalog.input_fingerprint(spark, tiny_dir)
+    assert catalog.input_fingerprint(spark, tiny_dir) == before
+    monkeypatch.setattr(catalog, "RULES_VERSION", -1)
+    assert catalog.input_fingerprint(spark, tiny_dir) != before

@@ -54,15 +54,11 @@ def test_random_pick_comes_from_pool_and_is_seeded(spark, small_dir):
         assert a == b
 
 
-def test_random_pick_is_roughly_uniform(spark):
-    rows = [(i, f"t{i}", 9.0, ["Drama"]) for i in range(4)]
-    m = spark.createDataFrame(rows, "mal_id bigint, title string, score double, genres array<string>")
-    seen = {}
-    for seed in range(200):
-        r = m.where(analytics.has_genre("drama")).orderBy(F.xxhash64(F.lit(seed), "mal_id", "title")).limit(1)
-        k = r.first().mal_id
-        seen[k] = seen.get(k, 0) + 1
-    assert set(seen) == {0, 1, 2, 3} and min(seen.values()) > 20
+def test_random_pick_counts_repeated_rows(spark):
+    rows = [(1, "often", 9.0, ["Drama"])] * 9 + [(2, "once", 9.0, ["Drama"])]
+    m = spark.createDataFrame(rows, "mal_id bigint, title string, score double, genres array<string>").coalesce(1).cache()
+    picked = [analytics.random_pick(m, "drama", seed=seed).first().title for seed in range(80)]
+    assert 62 <= picked.count("often") <= 79  # 72 expected
 
 
 def test_batch_random_pick_picks_pool_rows(spark, small_dir):

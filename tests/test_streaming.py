@@ -101,3 +101,15 @@ def test_land_all_keeps_repeats_exactly_once(spark):
     base = run_twice(spark, lambda s, base, ck: jobs.land_all(s, os.path.join(base, "all"), ck), [[a, a], [b, a]])
     got = sorted(r.mal_id for r in spark.read.parquet(os.path.join(base, "all")).collect())
     assert got == [1, 1, 1, 2]
+
+
+def test_landed_rows_differ_by_a_microsecond(spark):
+    from shelfmark.streaming.sinks import FINGERPRINT, fingerprint
+
+    rows = spark.sql("SELECT 1 AS id, t FROM VALUES (TIMESTAMP '2026-03-01 00:00:00.000001 UTC'), (TIMESTAMP '2026-03-01 00:00:00.000002 UTC') AS v(t)")
+    marks = [r[FINGERPRINT] for r in fingerprint(rows, ["id", "t"]).collect()]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    moved = [r[FINGERPRINT] for r in fingerprint(rows, ["id", "t"]).collect()]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert len(set(marks)) == 2 and moved == marks
