@@ -50,6 +50,23 @@ def test_json_pages_parse_and_quarantine(spark, landed):
     assert [r.file_name for r in bad] == ["rest_page_3.json"]
 
 
+def test_pages_and_records_that_do_not_fit_are_set_aside(spark):
+    # Made-up files: an error message, nothing at all, a wrongly typed id and a bare number.
+    root = tempfile.mkdtemp(prefix="pages-")
+    texts = {
+        1: '{"status": 429, "message": "slow down"}', 2: "", 4: '[5, null, {"mal_id": 6}]', 5: " [ ] ",
+        3: '[{"mal_id": "x", "title": "typed wrongly"}, {"mal_id": 4, "title": "fine", "fetched_at": "2026-03-01T00:00:01.000002Z"}]',
+    }
+    for page, text in texts.items():
+        with open(os.path.join(root, f"rest_page_{page}.json"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = pages.read_rest_pages(spark, root)
+    assert sorted(r.mal_id for r in got.records.collect()) == [4, 6]
+    assert got.records.count() == 2 and got.records.select("title").count() == 2
+    bad = sorted((r.file_name[10], r.text) for r in got.quarantine.collect())
+    assert [b[0] for b in bad] == ["1", "2", "3", "4", "4"] and "typed wrongly" in bad[2][1]
+
+
 def test_csv_export_reads_quoted_multiline_fields(spark):
     # A made-up export with a quoted multi-line synopsis, a doubled quote and one short line.
     root = tempfile.mkdtemp(prefix="export-")
