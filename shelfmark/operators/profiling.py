@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import parse_whole_number, search_key, split_list, struct_names
 from shelfmark.functions.numbers import sum_as_exact
+from shelfmark.functions.rows import FINGERPRINT, fingerprint
 
 # Category columns whose raw values each source's vocabulary profile lists.
 VOCABULARY_COLUMNS = {
@@ -107,9 +108,10 @@ def duplicate_key_report(rest: DataFrame, graph: DataFrame, export: DataFrame) -
     parts = []
     for source, df in frames.items():
         versions = (
-            df.withColumn("_key", keys[source])
+            fingerprint(df, df.columns)
+            .select(keys[source].alias("_key"), FINGERPRINT)
             .where(F.col("_key").isNotNull())
-            .groupBy(*df.columns, "_key")
+            .groupBy("_key", FINGERPRINT)
             .agg(F.count(F.lit(1)).alias("_n"))
         )
         parts.append(

@@ -17,23 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.functions.rows import FINGERPRINT, fingerprint
 from shelfmark.sources.sinks import is_missing
 
-FINGERPRINT = "_row_hash"
 BATCH = "_batch_id"
 
 
-def fingerprint(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a SHA-256 fingerprint of the row's full content (NULLs and empties kept distinct).
-
-    Timestamps count in microseconds since 1970, whatever the session's time zone.
-    """
-    times = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"}
-    values = [F.unix_micros(c).alias(c) if c in times else F.col(c) for c in columns]
-    body = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    return df.withColumn(FINGERPRINT, F.sha2(body, 256))
-
-
 def _existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)

@@ -104,7 +104,7 @@ def test_land_all_keeps_repeats_exactly_once(spark):
 
 
 def test_landed_rows_differ_by_a_microsecond(spark):
-    from shelfmark.streaming.sinks import FINGERPRINT, fingerprint
+    from shelfmark.functions.rows import FINGERPRINT, fingerprint
 
     rows = spark.sql("SELECT 1 AS id, t FROM VALUES (TIMESTAMP '2026-03-01 00:00:00.000001 UTC'), (TIMESTAMP '2026-03-01 00:00:00.000002 UTC') AS v(t)")
     marks = [r[FINGERPRINT] for r in fingerprint(rows, ["id", "t"]).collect()]
