@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from shelfmark.llm.tables import stored
+
 # Elements that hold no text of their own, in the order of their names.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that run within a line of text; all others begin a block.
@@ -37,6 +39,7 @@ SIBLINGS = [frozenset(s.split()) for s in ("li", "dt dd", "td th", "tr", "option
 PARAGRAPH, HOLDERS, LISTS = frozenset(["p"]), frozenset(["article", "div", "section", "table", "td"]), frozenset(["ul", "ol", "dl", "table", "select"])
 CUT_TAG = re.compile(r"<[!/a-zA-Z][^<>]*$")
 SHARE, PAGES = 0.8, 5
+BROADCAST_BYTES = 32 << 20  # up to this size, reference pages go to the pages instead of the pages to them
 
 
 class Node:
@@ -236,8 +239,10 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     readable = rows.where("html IS NOT NULL").select("host", "html")
-    references = readable.groupBy("host").agg(F.min_by("html", F.xxhash64("html")).alias("reference"))
-    templates = constant_places(readable.join(references, "host")).join(references, "host")
+    references = stored(readable.groupBy("host").agg(F.min_by("html", F.xxhash64("html")).alias("reference")))
+    small = (references.agg(F.sum(F.octet_length("reference"))).first()[0] or 0) <= BROADCAST_BYTES
+    send = F.broadcast if small else lambda side: side
+    templates = send(constant_places(readable.join(send(references), "host")).join(references, "host"))
     text: Column = extracted("html", "reference", "template")
     found = rows.join(templates, "host", "left").select("key", "url", text.alias("text"))
     return found.select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
