@@ -40,13 +40,12 @@ def features(text: str) -> np.ndarray:
 
 def separate(x: np.ndarray, positive: np.ndarray, steps: int = 300, decay: float = 1e-4) -> np.ndarray:
     """A linear support vector machine (squared hinge loss, both sides weighing alike), by accelerated gradient steps."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / positive.sum(), 0.5 / (~positive).sum()).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)  # the offset comes last
     for k in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        step = ahead - 0.2 * (decay * ahead - 2 * x.T @ (share * y * slack))
+        pull = share * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        step = ahead - 0.2 * (decay * ahead - 2 * np.append(x.T @ pull, pull.sum()))
         w, ahead = step, step + k / (k + 3) * (step - w)
     return w
 
@@ -110,12 +109,14 @@ def fit_languages(
     @pandas_udf("binary")
     def measured(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda t: features(t).tobytes() if t and LETTER.search(t) else None)
+            yield batch.map(lambda t: features(t).astype(np.float16).tobytes() if t and LETTER.search(t) else None)
 
     sample = [r for r in rows.where(picked).select("lang", measured("text").alias("x")).collect() if r.x]
     if not sample:
         return LanguageModel(Votes((), np.empty((0, FEATURES + 1))), {})
-    x, names = np.array([np.frombuffer(r.x, np.float32) for r in sample]), np.array([r.lang for r in sample])
+    names = np.array([r.lang for r in sample])
+    x = np.frombuffer(b"".join(r.x for r in sample), np.float16).reshape(len(sample), FEATURES).astype(np.float32)
+    del sample
     family = {language: name for name, members in families.items() for language in members}
     kinds = np.array([family.get(n, n) for n in names])
     return LanguageModel(Votes.fit(x, kinds), {k: Votes.fit(x[kinds == k], names[kinds == k]) for k in sorted(set(kinds))})
