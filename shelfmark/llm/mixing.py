@@ -26,9 +26,9 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None, f
         weight = F.lit(0.0)
         for name, value in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(weight)
-    total = sizes.withColumn("weight", weight).agg(F.sum("size").alias("all"), F.sum("weight").alias("weights"))
-    rate = F.coalesce(F.try_divide(epochs * F.col("all") * weight, F.col("weights") * F.col("size")), F.lit(0.0))
-    return sizes.crossJoin(F.broadcast(total)).select("source", rate.alias("rate"))
+    everything, weights_sum = sizes.agg(F.sum("size")).scalar(), sizes.agg(F.sum(weight)).scalar()
+    rate = F.coalesce(F.try_divide(epochs * everything * weight, weights_sum * F.col("size")), F.lit(0.0))
+    return sizes.select("source", rate.alias("rate"))
 
 
 def mix_sources(
