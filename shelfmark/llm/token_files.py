@@ -29,13 +29,12 @@ DICTIONARY_BYTES = 64 << 10
 SHARD_BYTES = 4 << 20
 
 
-def train_dictionary(docs: DataFrame, tokenizer: str, key: str, text: str) -> bytes:
-    """A dictionary from the first ``SAMPLE_IDS`` ids of ``SAMPLE_DOCS`` documents, the lowest by hash.
+def train_dictionary(docs: DataFrame, tokenizer: str, text: str) -> bytes:
+    """A dictionary from the first ``SAMPLE_IDS`` ids of the table's first ``SAMPLE_DOCS`` documents.
 
     Too few documents to train on serve as the dictionary themselves.
     """
-    opening = F.substring(text, 1, 8 * SAMPLE_IDS).alias("text")
-    rows = docs.where(F.length(text) > 0).select(opening, F.xxhash64(key).alias("h")).orderBy("h").limit(SAMPLE_DOCS).collect()
+    rows = docs.select(F.substring(text, 1, 8 * SAMPLE_IDS).alias("text")).limit(SAMPLE_DOCS).collect()
     samples = [ids[: 4 * SAMPLE_IDS] for ids in encoder(tokenizer).encode(r.text for r in rows)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -53,13 +52,15 @@ def write_token_files(
     empty tables.
     """
     spark, tail = docs.sparkSession, int(end).to_bytes(4, "little")
-    content = train_dictionary(docs, tokenizer, key, text)
+    content = train_dictionary(docs, tokenizer, text)
     name = sha256(content).hexdigest()
     spark.createDataFrame([(name, bytearray(content))], "dictionary string, content binary").write.parquet(os.path.join(folder, "dictionary"))
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        squeeze = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(content)).compress
+        dictionary = zstandard.ZstdCompressionDict(content)
+        dictionary.precompute_compress(level=1)
+        squeeze = zstandard.ZstdCompressor(level=1, dict_data=dictionary).compress
         keys, lengths, payload, offsets = [], [], bytearray(), [0]
 
         def row() -> pa.RecordBatch:

@@ -1,9 +1,10 @@
 """Encode whole texts with a ``tokenizers`` file, encoding each distinct stretch of text once.
 
-Word-based vocabularies never join characters across a single space that has
-visible characters on both sides. Texts are cut there, so a long text is never
-encoded in one piece, and a stretch that occurs again takes its ids from memory.
-The joined ids equal those of the whole text.
+Word-based vocabularies never join characters across a single blank or line
+break between visible characters, nor across the end of a word at a comma or full
+stop. Texts are cut there, so a long text is never encoded in one piece, and a
+stretch that occurs again takes its ids from memory. The joined ids equal those
+of the whole text, as long as no added token holds a blank, comma or full stop.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from tokenizers import Tokenizer
 
 BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 CLOSE_SPACES = re.compile(r"\s\s")
+STOP_AFTER_NO_WORD = re.compile(r"[.,](?<![^\W_].)")
 
 
 def stretches(text: str) -> list[str]:
-    """The text cut before every single space between visible characters."""
-    if CLOSE_SPACES.search(text) or text.endswith(" ") or "\0" in text:
+    """The text cut at its safe places; an unusually spaced or punctuated one only before single blanks."""
+    if CLOSE_SPACES.search(text) or STOP_AFTER_NO_WORD.search(text) or text[-1:].isspace() or "\0" in text:
         return BOUNDARY.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+    return text.replace(" ", "\0 ").replace(",", "\0,").replace(".", "\0.").replace("\n", "\0\n\0").split("\0")
 
 
 class Encoder(dict):
@@ -32,7 +34,7 @@ class Encoder(dict):
     Up to ``remembered`` stretches stay in memory (about 200 bytes each).
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

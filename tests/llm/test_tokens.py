@@ -31,8 +31,8 @@ def packed(ids):
 def test_encoder_equals_the_library(tokenizer_path, name):
     plain, cached = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name), remembered=50)
 
-    @settings(max_examples=300, deadline=None)
-    @given(st.lists(st.sampled_from(["a", "B", "'s", " ", "  ", "\n", "\t", ".", "1", "é", "́", "\x1f", "\0", "<|endoftext|>", "Σ"])))
+    @settings(max_examples=3000, deadline=None)
+    @given(st.lists(st.sampled_from(["a", "B", "'s", " ", "  ", "\n", "\t", ".", ",", "_", "!", "1", "é", "́", "\x1f", "\0", "<|endoftext|>", "Σ"])))
     def same(parts):
         text = "".join(parts)
         assert next(cached.encode([text])) == packed(plain.encode(text, add_special_tokens=False).ids)
