@@ -17,7 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     execution splits where one node has very many neighbours. Edges with a null
     end are ignored; an edge from an id to itself makes a component of one.
     """
-    edges = edges.where("a IS NOT NULL AND b IS NOT NULL")
+    edges = stored(edges.where("a IS NOT NULL AND b IS NOT NULL").distinct())
     alone = edges.where("a = b").select(F.col("a").alias("id"), F.col("a").alias("component"))
     pairs = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
