@@ -1,27 +1,32 @@
 """Score texts with a hierarchical Pitman-Yor language model, next to a unigram baseline.
 
-The top restaurant serves the words of the corpus. A word's first customer is sent on to
+Each word has a restaurant that serves the words after it. A table opened there sends a
+customer to the top restaurant, which all contexts share and which serves the words of the
+corpus. A word's first customer is sent on from there to
 restaurants that spell it byte by byte, each byte in the context of the five before
 it; a table opened there sends a customer to the restaurant of the context without
 its first byte, which contexts share. What these restaurants spell beyond the known words is
 the probability of an unknown one; as in the baseline, all unknown words are one token.
 Gibbs sweeps seat all customers of the spelling restaurants anew, and the
-predictive probabilities of several seatings are averaged.
+predictive probabilities of several seatings are averaged. The restaurants of the words
+before hold the tables that their customers are expected to open.
 
-Texts are dealt into blocks by a hash. A block counts its words once and gets back their
-corpus counts and probabilities, so that the vocabulary never has to fit one machine.
+Texts are dealt into blocks by a hash. A block counts its words and pairs of words once and gets
+back their corpus counts and probabilities, so that neither has to fit one machine. Pairs
+travel as sorted 64-bit hashes, and their counts return in the same order.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from shelfmark.llm.tables import stored
 
@@ -134,6 +139,74 @@ def word_probabilities(words: DataFrame) -> DataFrame:
     return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(value, "word binary, times long, spelling double")
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers as bytes, the lowest bytes of all first, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def unpacked(parts: pd.Series, kind: type) -> np.ndarray:
+    """The numbers of all ``parts`` in a row."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for p in parts)])
+
+
+def word_ids(words: pd.Series) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return pd.util.hash_array(np.array([*map(bytes, words), None], object)[:-1], categorize=False).view(np.int64)
+
+
+def pairs(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each token, the sorted hashes of the distinct pairs, and which of them each token ends.
+
+    ``tokens`` are texts in a row, each with its end mark, whose number is 0; before a text stands an end mark too.
+    """
+    before = np.concatenate([np.zeros(1, tokens.dtype), tokens[:-1]])
+    ids = ids.view(np.uint64)
+    return before, *np.unique(ids[before] * np.uint64(0x9E3779B97F4A7C15) + ids[tokens], return_inverse=True)
+
+
+def expected_tables(customers: np.ndarray, room: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Tables that the ``customers`` of a dish are expected to open in a restaurant of ``room`` customers in all.
+
+    ``chances`` is the dish's probability in the parent restaurant. The restaurant's other tables count
+    as many as its customers open on average under the prior.
+    """
+    scale = math.gamma(STRENGTH + 1) / math.gamma(STRENGTH + WORD_DISCOUNT)
+    new = scale * (room + STRENGTH + (WORD_DISCOUNT - 1) / 2) ** WORD_DISCOUNT * chances
+    tables, seated = np.minimum(customers, 1).astype(float), 1
+    here = np.nonzero(customers > 1)[0]
+    while len(here):
+        most = max(seated + 1, seated * 11 // 10)
+        come = np.minimum(customers[here], most) - seated
+        tables[here] += come * new[here] / (new[here] + seated - WORD_DISCOUNT * tables[here])
+        seated, here = most, here[customers[here] > most]
+    return np.minimum(tables, customers)
+
+
+def pair_totals(requests: pd.DataFrame) -> pd.DataFrame:
+    """The corpus count of each pair that blocks ask for, doubled, plus one in the first block that learns from it."""
+    met = unpacked(requests["met"], np.uint32)
+    found, which = np.unique(unpacked(requests["pairs"], np.uint64), return_inverse=True)
+    totals = 2 * np.bincount(which, met, len(found)).astype(np.uint64)[which]
+    taught = np.nonzero(met)[0]
+    totals[taught[np.unique(which[taught], return_index=True)[1]]] += np.uint64(1)
+    ends = np.cumsum([len(p) // 8 for p in requests["pairs"]])
+    return requests[["block", "bucket"]].assign(totals=[packed(t) for t in np.split(totals, ends[:-1])])
+
+
+def met_pairs(texts: pd.DataFrame, told: pd.DataFrame, n: int) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame, np.ndarray]:
+    """A block's words, tokens and distinct pairs with their tables, and which pair each token ends."""
+    asked = told["totals"].notna()
+    words = told[~asked].drop_duplicates("at").sort_values("at")
+    tokens, times = unpacked(texts["tokens"], np.uint32), words["times"].to_numpy()
+    before, found, which = pairs(tokens, words["id"].to_numpy())
+    totals = unpacked(told[asked].sort_values("at")["totals"], np.uint64).astype(np.int64)
+    first, second = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
+    first[which], second[which] = before, tokens
+    tables = expected_tables(totals >> 1, times[first], times[second] / max(n, 1))
+    return words, tokens, pd.DataFrame({"before": first, "word": second, "times": totals >> 1, "tables": tables, "own": totals & 1}), which
+
+
 def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``perplexity`` of every row.
 
@@ -145,43 +218,74 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    block = F.pmod(F.xxhash64(key, text), F.lit(1 + size // BLOCK_BYTES))
+    blocks = 1 + size // BLOCK_BYTES
+    block = F.pmod(F.xxhash64(key, text), F.lit(blocks))
     rows = docs.select(block.alias("block"), F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
 
     def count(block: pd.DataFrame) -> pd.DataFrame:
-        words, other = Counter(), set()
-        for body, taught in zip(block["text"], block["learn"]):
-            (words if taught else other).update([*body.encode().lower().split(), END])
-        found = sorted(other.union(words))
-        return pd.DataFrame({"block": block["block"].iloc[0], "word": found, "times": [words[w] for w in found]})
+        place = defaultdict(None, {END: 0})
+        place.default_factory = place.__len__
+        texts = [np.fromiter(map(place.__getitem__, [*body.encode().lower().split(), END]), np.uint32) for body in block["text"]]
+        tokens, taught = np.concatenate(texts), np.repeat(block["learn"].to_numpy(bool), [*map(len, texts)])
+        ids = word_ids(place)
+        _, found, which = pairs(tokens, ids)
+        met = np.bincount(which, taught).astype(np.uint32)
+        bucket = (found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+        buckets, starts = np.unique(bucket, return_index=True)
+        parts = [
+            pd.DataFrame({"key": block["key"], "tokens": [*map(packed, texts)]}),
+            pd.DataFrame({"word": [*place], "at": np.arange(len(place)), "id": ids, "times": np.bincount(tokens, taught, len(place)).astype(np.int64)}),
+            pd.DataFrame({"bucket": buckets.astype(np.int64), "pairs": [*map(packed, np.split(found, starts[1:]))], "met": [*map(packed, np.split(met, starts[1:]))]}),
+        ]
+        return pd.concat([p.astype(object) for p in parts]).assign(block=block["block"].iloc[0])
 
-    shape = "block long, word binary, times long"
+    kind = rows.schema["key"].dataType.simpleString()
+    shape = f"block long, key {kind}, tokens binary, word binary, at long, id long, times long, bucket long, pairs binary, met binary"
     rows.groupBy("block").applyInPandas(count, shape).write.parquet(os.path.join(folder, "counts"))
-    counts = spark.read.schema(shape).parquet(os.path.join(folder, "counts"))
+    texts, counts, asked = (spark.read.schema(shape).parquet(os.path.join(folder, "counts")).where(F.col(c).isNotNull()) for c in ("tokens", "word", "pairs"))
+    texts = texts.select("block", "key", "tokens")
     counts.groupBy("word").agg(F.sum("times").alias("times")).write.parquet(os.path.join(folder, "words"))
     words = spark.read.schema("word binary, times long").parquet(os.path.join(folder, "words"))
     n, v = words.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    word_probabilities(words).write.parquet(os.path.join(folder, "spellings"))
-    spellings = spark.read.schema("word binary, times long, spelling double").parquet(os.path.join(folder, "spellings"))
+    identified = pandas_udf(lambda words: pd.Series(word_ids(words)), "long")
+    word_probabilities(words).withColumn("id", identified("word")).drop("word").write.parquet(os.path.join(folder, "spellings"))
+    spellings = spark.read.schema("times long, spelling double, id long").parquet(os.path.join(folder, "spellings"))
     known = spellings.where("times > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()[0]
-    answers = counts.select("block", "word").join(spellings, "word")
-
-    def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        place = {bytes(w): i for i, w in enumerate(answers["word"])}
-        times = answers["times"].to_numpy()
+    asked.select("block", "bucket", "pairs", "met").groupBy("bucket").applyInPandas(pair_totals, "block long, bucket long, totals binary").write.parquet(os.path.join(folder, "pairs"))
+    totals = spark.read.schema("block long, bucket long, totals binary").parquet(os.path.join(folder, "pairs"))
+
+    def told(vocabulary: DataFrame) -> DataFrame:
+        """What each block gets back: a row for each of its words, and the counts of its pairs."""
+        others = [F.lit(0).cast(f.dataType).alias(f.name) for f in vocabulary.schema if f.name != "id"]
+        of_words = counts.select("block", "at", "id").join(vocabulary, "id").select("block", "at", "id", *[c for c in vocabulary.columns if c != "id"], F.lit(None).cast("binary").alias("totals"))
+        return of_words.union(totals.select("block", "bucket", F.lit(0).cast("long"), *others, "totals"))
+
+    def seat_pairs(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        words, _, met, _ = met_pairs(texts, told, n)
+        tables = met["tables"] * met["own"]
+        sums = pd.DataFrame({"id": words["id"].to_numpy(), "opened": np.bincount(met["before"], tables, len(words)), "sent": np.bincount(met["word"], tables, len(words))})
+        return sums[(sums["opened"] > 0) | (sums["sent"] > 0)]
+
+    seated = texts.groupBy("block").cogroup(told(spellings.select("id", "times")).groupBy("block")).applyInPandas(seat_pairs, "id long, opened double, sent double")
+    seated.groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("sent").alias("sent")).write.parquet(os.path.join(folder, "tables"))
+    tables = spark.read.schema("id long, opened double, sent double").parquet(os.path.join(folder, "tables"))
+    customers = tables.agg(F.coalesce(F.sum("sent"), F.lit(0.0))).first()[0]
+
+    def score(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        words, tokens, met, which = met_pairs(texts, told, n)
+        times = words["times"].to_numpy()
         base = np.log10(times + 0.1) - math.log10(n + 0.1 * (v + 1))
-        spelling = np.where(times > 0, 10 ** answers["spelling"].to_numpy(), 1 - known)
-        fresh = (STRENGTH + WORD_DISCOUNT * v) * spelling
-        model = np.log10(np.maximum(0, times - WORD_DISCOUNT) + fresh) - math.log10(STRENGTH + n)
-        found = []
-        for body in texts["text"]:
-            tokens = body.encode().lower().split()
-            at = np.fromiter(map(place.__getitem__, [*tokens, END]), np.int64, len(tokens) + 1)
-            found.append((len(at), int((times[at] > 0).sum()), float(base[at].sum()), float(model[at].sum())))
-        return pd.DataFrame(found, columns=["n_tokens", "n_known", "base_score", "score"]).assign(key=texts["key"].to_numpy())
-
-    kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.drop("learn").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        spelling = np.where(times > 0, 10 ** words["spelling"].to_numpy(), 1 - known)
+        alone = (np.maximum(0, words["sent"].to_numpy() - WORD_DISCOUNT) + (STRENGTH + WORD_DISCOUNT * v) * spelling) / (STRENGTH + customers)
+        before = met["before"].to_numpy()
+        fresh = (STRENGTH + WORD_DISCOUNT * words["opened"].to_numpy()[before]) * alone[met["word"]]
+        model = np.log10((met["times"] - WORD_DISCOUNT * met["tables"] + fresh).to_numpy() / (STRENGTH + times[before]))
+        sizes = texts["tokens"].map(len).to_numpy() // 4
+        sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in ((times > 0).astype(np.int64)[tokens], base[tokens], model[which])]
+        return pd.DataFrame({"n_tokens": sizes, "n_known": sums[0], "base_score": sums[1], "score": sums[2], "key": texts["key"].to_numpy()})
+
+    vocabulary = spellings.join(tables, "id", "left").fillna(0.0, ["opened", "sent"])
+    scored = texts.groupBy("block").cogroup(told(vocabulary).groupBy("block")).applyInPandas(
         score, f"n_tokens long, n_known long, base_score double, score double, key {kind}"
     )
     return scored.select(

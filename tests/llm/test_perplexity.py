@@ -29,11 +29,21 @@ def test_baseline_equals_its_formula(spark, monkeypatch, scratch_dir, block):
     want = sorted((str(r[0]), len(ts), sum(known[t] > 0 for t in ts), n, round(sum(math.log10((known[t] + 0.1) / (n + 0.1 * (v + 1))) for t in ts), 3)) for r, ts in zip(rows, tokens))
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in got) == want
     assert all(r.score < 0 and r.perplexity > 1 for r in got)
-    # Each known token once and an unknown one: the probabilities of all outcomes.
-    every = spark.createDataFrame([(i, r[1], r[2]) for i, r in enumerate(rows)] + [(100 + i, w.decode("utf-8"), False) for i, w in enumerate([*known, b"zzz"])], "doc_id long, text string, learn boolean")
-    scores = {r.doc_id: r.score for r in perplexity.score_texts(every, "learn", f"{scratch_dir}/{uuid4()}").where("doc_id = 1 OR doc_id >= 100").collect()}
-    end = scores[1]
-    assert abs(sum(10 ** (s if w == b"\n" else s - end) for w, s in zip([*known, b"zzz"], (scores[100 + i] for i in range(v + 1)))) - 1) < 1e-6
+    # Texts of one and two words give the chances to go from word to word, up to a factor for each word that
+    # cancels on the way to the end mark. If all outcomes after each word sum to one, their matrix has the eigenvalue one.
+    words = [w.decode() for w in known if w != b"\n"] + ["zzz"]
+    asked = ["", *words, *(f"{a} {b}" for a in words for b in words)]
+    every = spark.createDataFrame([(i, r[1], r[2]) for i, r in enumerate(rows)] + [(100 + i, t, False) for i, t in enumerate(asked)], "doc_id long, text string, learn boolean")
+    scores = {asked[r.doc_id - 100]: 10**r.score for r in perplexity.score_texts(every, "learn", f"{scratch_dir}/{uuid4()}").where("doc_id >= 100").collect()}
+    steps = [[scores[""], *(scores[w] for w in words)]] + [[1.0, *(scores[f"{a} {b}"] / scores[a] for b in words)] for a in words]
+    assert abs(max(np.linalg.eigvals(np.array(steps)).real) - 1) < 1e-6
+
+
+def test_a_word_is_likelier_after_the_word_it_follows(spark, scratch_dir):
+    # Made up for the test.
+    texts = [(i, "red apples and green pears", True) for i in range(20)] + [(20, "red apples and green pears", False), (21, "pears and red green apples", False)]
+    got = {r.doc_id: r for r in perplexity.score_texts(spark.createDataFrame(texts, "doc_id long, text string, learn boolean"), "learn", f"{scratch_dir}/{uuid4()}").collect()}
+    assert abs(got[20].base_score - got[21].base_score) < 1e-9 and got[20].score > got[21].score + 1
 
 
 def test_probabilities_sum_to_one():
