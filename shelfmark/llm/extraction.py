@@ -154,18 +154,6 @@ def places(root: Node) -> dict[int, int]:
     return {id(node): i for i, node in enumerate(nodes(root))}
 
 
-def articles(node: Node) -> list[Node]:
-    """The outermost articles in page order."""
-    found, stack = [], [node]
-    while stack:
-        node = stack.pop()
-        if node.tag == "article":
-            found.append(node)
-        else:
-            stack += reversed(node.children)
-    return found
-
-
 def main_text(html: str | None, reference: str | None = None, template: list[int] | None = None) -> str:
     """The content blocks of a page, joined by line breaks; ``template`` numbers places of ``reference`` with constant text."""
     root = Tree(html or "").root
@@ -181,7 +169,7 @@ def main_text(html: str | None, reference: str | None = None, template: list[int
             blocks.append(text)
         line.clear()
 
-    stack = [("open", n) for n in reversed(articles(root) or [root])]
+    stack = [("open", root)]
     while stack:
         kind, item = stack.pop()
         if kind == "flush":

@@ -29,6 +29,11 @@ def test_an_article_repeated_by_many_pages_stays(spark):
     assert {r.text for r in got} == {"Same text\nSame end"}
 
 
+def test_text_outside_articles_stays():
+    page = "<main><h1>Title</h1><p>Main text</p></main><article><p>Teaser</p></article>"
+    assert extraction.main_text(page) == "Title\nMain text\nTeaser"
+
+
 def plain_match(a, b):
     """Simple tree matching by trying every pairing of the first children."""
     def forest(x, y):
