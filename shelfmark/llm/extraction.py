@@ -29,11 +29,13 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that are never part of an article.
 FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split())
-# Words in class, id or role that mark such parts.
+# Names in class, id or role that mark such parts, unless these hold most of a page's paragraphs.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies footer menu nav"
     " navbar navigation newsletter notice notices popup promo related search share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that hold the article, whatever they are called.
+WHOLE = frozenset(["html", "body", "main", "article"])
 # Elements that end an open one of the same set, as their closing tags may be left out.
 SIBLINGS = [frozenset(s.split()) for s in ("li", "dt dd", "td th", "tr", "option")]
 PARAGRAPH, HOLDERS, LISTS = frozenset(["p"]), frozenset(["article", "div", "section", "table", "td"]), frozenset(["ul", "ol", "dl", "table", "select"])
@@ -43,12 +45,12 @@ BROADCAST_BYTES = 32 << 20  # up to this size, reference pages go to the pages i
 
 
 class Node:
-    """An element: its label, its parts (texts and elements) and, once closed, the shape and size of its tree."""
+    """An element: its label, whether its name marks furniture, its parts (texts and elements) and, once closed, the shape and size of its tree."""
 
-    __slots__ = ("tag", "parts", "children", "shape", "size")
+    __slots__ = ("tag", "marked", "parts", "children", "shape", "size")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts, self.children = tag, [], []
+    def __init__(self, tag: str, marked: bool = False):
+        self.tag, self.marked, self.parts, self.children = tag, marked, [], []
 
     def close(self) -> None:
         self.shape = hash((self.tag, *[c.shape for c in self.children]))
@@ -67,11 +69,23 @@ class Tree(HTMLParser):
         self.open = [self.root]
         self.feed(CUT_TAG.sub("", html))
         self.close()
-        self.up_to(0)
+        self.leave_out_marked()
+        for node in reversed([*nodes(self.root)]):
+            node.close()
+
+    def leave_out_marked(self) -> None:
+        """Drop marked parts, except those with over half of the text in paragraphs."""
+        letters, told = {}, {}
+        for node in reversed([*nodes(self.root)]):
+            letters[node] = sum(letters[p] if isinstance(p, Node) else len(p) for p in node.parts)
+            told[node] = letters[node] if node.tag == "p" else sum(told[c] for c in node.children)
+        for node in nodes(self.root):
+            if gone := {c for c in node.children if c.marked and 2 * told[c] <= told[self.root]}:
+                node.parts = [p for p in node.parts if p not in gone]
+                node.children = [c for c in node.children if c not in gone]
 
     def up_to(self, depth: int) -> None:
-        while len(self.open) > depth:
-            self.open.pop().close()
+        del self.open[depth:]
 
     def end(self, tags: Container[str], within: Container[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies inside it."""
@@ -87,14 +101,12 @@ class Tree(HTMLParser):
         for group in SIBLINGS:
             if tag in group:
                 self.end(group, LISTS)
-        node = Node(tag)
-        marks = [v for k, v in attrs if v and k in ("class", "id", "role")]
-        if tag not in FURNITURE and (not marks or MARKS.isdisjoint(re.findall("[a-z]+", " ".join(marks).lower()))):
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+        node = Node(tag, tag not in WHOLE and not MARKS.isdisjoint(names))
+        if tag not in FURNITURE:
             self.open[-1].parts.append(node)
             self.open[-1].children.append(node)
-        if tag in EMPTY:
-            node.close()
-        else:
+        if tag not in EMPTY:
             self.open.append(node)
 
     def handle_endtag(self, tag):

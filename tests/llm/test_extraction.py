@@ -34,6 +34,11 @@ def test_text_outside_articles_stays():
     assert extraction.main_text(page) == "Title\nMain text\nTeaser"
 
 
+def test_names_that_only_mention_furniture_keep_the_article():
+    page = '<body class="no-sidebar social"><div id="content" class="has-sidebar"><div class="widget"><article class="post category-social share"><p>Main text</p></article></div></div><div class="social"><p>Follow</p></div></body>'
+    assert extraction.main_text(page) == "Main text"
+
+
 def plain_match(a, b):
     """Simple tree matching by trying every pairing of the first children."""
     def forest(x, y):
