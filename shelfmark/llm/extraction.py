@@ -207,12 +207,14 @@ def constant_places(compared: DataFrame) -> DataFrame:
             for (host, reference), pages in batch.groupby(["host", "reference"]):
                 other = Tree(reference).root
                 numbers, memo = places(other), {}
-                texts = {i: b.text() for i, b in enumerate(nodes(other))}
+                texts = [b.text() for b in nodes(other)]
+                whole = [*filter(None, texts)]
                 for html in pages["html"]:
-                    pairs = [(numbers[id(b)], a.text() == texts[numbers[id(b)]]) for a, b in aligned(Tree(html).root, other, memo)]
-                    pairs = [(place, equal) for place, equal in pairs if texts[place]]
-                    if 2 * sum(equal for _, equal in pairs) > len(pairs):
+                    root = Tree(html).root
+                    if [*filter(None, (a.text() for a in nodes(root)))] == whole:
                         continue  # a copy of the reference tells nothing about its template
+                    pairs = [(numbers[id(b)], a.text() == texts[numbers[id(b)]]) for a, b in aligned(root, other, memo)]
+                    pairs = [(place, equal) for place, equal in pairs if texts[place]]
                     seen.update((host, place) for place, _ in pairs)
                     same.update((host, place) for place, equal in pairs if equal)
             yield pd.DataFrame([(*k, n, same[k]) for k, n in seen.items()], columns=["host", "place", "seen", "same"])

@@ -39,6 +39,13 @@ def test_names_that_only_mention_furniture_keep_the_article():
     assert extraction.main_text(page) == "Main text"
 
 
+def test_a_template_larger_than_the_article_goes(spark):
+    menu = "".join(f"<div><a>Link {i}</a></div>" for i in range(20))
+    rows = [(i, f"http://a.example/{i}", f"{menu}<p>One {i}</p><p>Two {i}</p><p>Three {i}</p>") for i in range(12)]
+    got = extraction.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"One {i}\nTwo {i}\nThree {i}" for i in range(12)}
+
+
 def plain_match(a, b):
     """Simple tree matching by trying every pairing of the first children."""
     def forest(x, y):
