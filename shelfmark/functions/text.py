@@ -14,8 +14,7 @@ SEASON_MONTHS = {
 }
 UNKNOWN_SEASON = "UNKNOWN"
 
-# A run of exactly four digits, not part of a longer digit run.
-_FOUR_DIGITS = r"(^|[^0-9])([0-9]{4})([^0-9]|$)"
+_FOUR_DIGITS = r"[0-9]{4}"
 
 
 def trim_spaces(c: Column) -> Column:
@@ -43,8 +42,8 @@ def year_from_date_text(c: Column) -> Column:
 
 
 def first_year_in_text(c: Column) -> Column:
-    """Integer value of the first run of exactly four digits in a text, else NULL."""
-    digits = F.regexp_extract(c, _FOUR_DIGITS, 2)
+    """Integer value of the first four consecutive digits in a text ("20056" gives 2005), else NULL."""
+    digits = F.regexp_extract(c, _FOUR_DIGITS, 0)
     return F.when(digits != "", digits.try_cast("int"))
 
 

@@ -48,7 +48,7 @@ MASTER_INPUTS = ("rest_records", "graph_records", "export_rows", "studio_allowli
 
 # Raise this with every change to what the conform and merge rules produce, so
 # that a master stored under the old rules is built again.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def compute_master(spark: SparkSession, tables_dir: str) -> DataFrame:

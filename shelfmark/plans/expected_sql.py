@@ -14,7 +14,7 @@ from __future__ import annotations
 
 # ---- conformed sources, with source-prefixed columns ------------------------
 
-_YEAR4 = r"'(^|[^0-9])([0-9]{4})([^0-9]|$)'"
+_YEAR4 = "'[0-9]{4}'"
 _DECIMAL = r"'^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$'"
 _WHOLE = r"'^\s*([+-]?[0-9]+)(\.0*)?\s*$'"
 _DATE_START = r"'^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$'"
@@ -29,7 +29,7 @@ def _whole(c: str) -> str:
 
 
 def _year4(c: str) -> str:
-    return f"TRY_CAST(NULLIF(regexp_extract({c}, {_YEAR4}, 2), '') AS INTEGER)"
+    return f"TRY_CAST(NULLIF(regexp_extract({c}, {_YEAR4}), '') AS INTEGER)"
 
 
 def _date_year(c: str) -> str:
