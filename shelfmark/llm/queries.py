@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import extraction, language, mixing, near_texts, near_vectors, packing, perplexity, token_counts, token_files
+from shelfmark.llm import extraction, language, manifest, mixing, near_texts, near_vectors, packing, perplexity, token_counts, token_files
 from shelfmark.plans.storage import table_root
 from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
@@ -71,3 +71,19 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"))
     scored = perplexity.score_texts(docs, "learn", new_version_path(table_root(spark, tables_dir, "text_scores")))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a manifest of the documents, then hold each against its proof after half of them lost their line breaks."""
+    docs = read_table(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    changed = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    leaf = manifest.leaf_digest(*columns, "text")
+    now = F.when(changed, manifest.leaf_digest(*columns, F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf)
+    folder = new_version_path(table_root(spark, tables_dir, "manifest"))
+    manifest.write_manifest(docs.select("doc_id", "source", leaf.alias("leaf"), now.alias("now")), folder)
+    proofs = manifest.read_proofs(spark, folder).withColumn("folded_root", manifest.fold("now", "siblings", "turns"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
