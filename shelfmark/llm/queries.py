@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm import extraction, language, manifest, mixing, near_texts, near_vectors, packing, perplexity, token_counts, token_files
+from shelfmark.llm import extraction, language, manifest, mixing, near_texts, near_vectors, packing, perplexity, phrases, secret_scan, token_counts, token_files
 from shelfmark.plans.storage import table_root
 from shelfmark.sources.sinks import new_version_path
 from shelfmark.sources.tables import read_table
@@ -87,3 +87,19 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in every document: counts, places and a digest of those that any rule set must find."""
+    found = read_table(spark, tables_dir, "documents").select("doc_id", secret_scan.find_secrets("text").alias("found"))
+    base = ["assign", "access", "hex"]
+    told = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id", *counts, F.sha2(told(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"), told(F.col("found")).alias("spans")
+    )
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
