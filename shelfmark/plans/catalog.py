@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import flatten_array
-from shelfmark.operators import analytics, crawl, display, fields, health, joins, merge, profiling, requests
+from shelfmark.operators import analytics, crawl, display, fields, harmonise, health, history, joins, merge, profiling, recovery, requests, similar
 from shelfmark.operators.conform import conform_csv, conform_graph, conform_rest, latest_rest_record
 from shelfmark.plans.storage import table_root
 from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
@@ -145,6 +145,19 @@ def build_master_from_landed(
     return spark.read.schema(MASTER_SCHEMA).parquet(path)
 
 
+def merge_with_recovered_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master rows after GraphQL records without a catalog id got the one that their title belongs to.
+
+    A table lists each such record with the id found, if any, and the number of candidates.
+    """
+    raw = RawTables.load(spark, tables_dir)
+    found = recovery.recovered_ids(raw.rest, raw.graph, raw.export)
+    path, rows = publish_parquet(found, table_root(spark, tables_dir, "recovered_ids"), name="recovered")
+    log.info("%d records without a catalog id looked up: %s", rows, path)
+    graph = recovery.with_recovered_ids(raw.graph, spark.read.schema(found.schema).parquet(path))
+    return merge.merge_sources(conform_rest(raw.rest), conform_graph(graph, raw.allowlist), conform_csv(raw.export))
+
+
 def publish_master_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the master partitioned by release year and return it read back whole.
 
@@ -362,6 +375,26 @@ def master_key_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.master_key_fanout(merge.merge_sources(r, g, c), g, c)
 
 
+def harmonised_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master with one vocabulary for type, status, source and season."""
+    return harmonise.harmonised(master(spark, tables_dir))
+
+
+def similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten titles most like each title by genres and themes."""
+    return similar.similar_titles(master(spark, tables_dir))
+
+
+def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each title's status, episodes and score stayed as they were."""
+    return history.title_history(read_table(spark, tables_dir, "rest_records"))
+
+
+def rising_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten titles that gained members fastest, for each day of crawling."""
+    return history.rising_titles(read_table(spark, tables_dir, "rest_records"))
+
+
 # ---- health ----------------------------------------------------------------
 
 

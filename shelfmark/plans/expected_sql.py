@@ -249,7 +249,73 @@ validation AS (
   FROM req
 )"""
 
+# GraphQL records with the catalog id that their title belongs to, where they lack one and one id alone has it.
+RECOVERED_GRAPH = f"""(
+  SELECT g.* REPLACE (COALESCE(g.idMal, k.id) AS idMal) FROM graph_records g LEFT JOIN (
+    SELECT key, min(id) AS id FROM (
+      SELECT lower(replace(title, ' ', '')) AS key, mal_id AS id FROM rest_records
+      UNION SELECT lower(replace(name, ' ', '')), {_whole('anime_id')} FROM export_rows)
+    WHERE id IS NOT NULL AND key <> '' GROUP BY key HAVING count(DISTINCT id) = 1
+  ) k ON g.idMal IS NULL AND lower(replace(COALESCE(g.title.romaji, g.title.english), ' ', '')) = k.key
+)"""
+
+HARMONISED = {c: f"trim(replace(lower({c}), '_', ' '), ' ')" for c in ("type", "status", "source", "season")}
+
+TITLE_HISTORY = """
+WITH seen AS (
+  SELECT mal_id, fetched_at, max((crawl_id, page, COALESCE(status, ''), COALESCE(episodes, -1), COALESCE(score, -1))) AS m,
+    arg_max({'s': status, 'e': episodes, 'c': score}, (crawl_id, page, COALESCE(status, ''), COALESCE(episodes, -1), COALESCE(score, -1))) AS v
+  FROM rest_records GROUP BY mal_id, fetched_at
+), marked AS (
+  SELECT *, lag(v) OVER w IS NULL OR lag(v.s) OVER w IS DISTINCT FROM v.s OR lag(v.e) OVER w IS DISTINCT FROM v.e
+    OR lag(v.c) OVER w IS DISTINCT FROM v.c AS starts
+  FROM seen WINDOW w AS (PARTITION BY mal_id ORDER BY fetched_at)
+)
+SELECT mal_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY mal_id ORDER BY fetched_at) AS valid_to,
+  v.s AS status, v.e AS episodes, v.c AS score
+FROM marked WHERE starts"""
+
+RISING_TITLES = """
+WITH daily AS (
+  SELECT mal_id, CAST(fetched_at AS DATE) AS day, arg_max(members, (fetched_at, crawl_id, page, members, title)) AS members,
+    trim(arg_max(title, (fetched_at, crawl_id, page, members, title)), ' ') AS title
+  FROM rest_records GROUP BY ALL
+), gains AS (
+  SELECT *, lag(day) OVER w AS since, members - lag(members) OVER w AS gained FROM daily
+  WINDOW w AS (PARTITION BY mal_id ORDER BY day)
+), rates AS (SELECT *, CAST(gained AS DOUBLE) / (day - since) AS per_day FROM gains WHERE gained > 0)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY per_day DESC, mal_id) AS INTEGER) AS position,
+  mal_id, title, since, gained, per_day
+FROM rates QUALIFY position <= 10"""
+
+SIMILAR_TITLES = with_master("""
+, each AS (
+  SELECT mal_id, score, lower(unnest(list_concat(COALESCE(genres, []), COALESCE(themes, [])))) AS tag FROM master
+), t AS (
+  SELECT mal_id, (SELECT round(max(score), 6) FROM master m WHERE m.mal_id = e.mal_id) AS score, list(DISTINCT tag) AS tags
+  FROM each e WHERE mal_id IS NOT NULL AND trim(tag, ' ') <> '' AND tag <> 'unknown' GROUP BY mal_id
+), pairs AS (
+  SELECT a.mal_id, b.mal_id AS similar_mal_id, b.score,
+    len(list_intersect(a.tags, b.tags)) / len(list_distinct(list_concat(a.tags, b.tags))) AS similarity
+  FROM t a, t b WHERE a.mal_id <> b.mal_id AND list_has_any(a.tags, b.tags)
+)
+SELECT mal_id, CAST(row_number() OVER (PARTITION BY mal_id ORDER BY similarity DESC, score DESC, similar_mal_id) AS INTEGER) AS position,
+  similar_mal_id, similarity, score
+FROM pairs QUALIFY position <= 10""".lstrip())
+
+
 BY_QUERY: dict[str, str] = {
+    "title_history": TITLE_HISTORY,
+    "rising_titles": RISING_TITLES,
+    "similar_titles": SIMILAR_TITLES,
+    "merge_with_recovered_ids": with_master(f"SELECT {MASTER_COLS} FROM master").replace("FROM graph_records", f"FROM {RECOVERED_GRAPH}"),
+    "harmonised_master": with_master(f"""
+SELECT * REPLACE ({HARMONISED['type']} AS type, {HARMONISED['season']} AS season,
+  CASE {HARMONISED['status']} WHEN 'finished' THEN 'finished airing' WHEN 'releasing' THEN 'currently airing'
+    WHEN 'not yet released' THEN 'not yet aired' ELSE {HARMONISED['status']} END AS status,
+  CASE {HARMONISED['source']} WHEN 'video game' THEN 'game' WHEN 'multimedia project' THEN 'mixed media'
+    ELSE {HARMONISED['source']} END AS source)
+FROM master"""),
     "conform_rest": f"WITH {CONFORMED}\nSELECT {', '.join(f'r_{c.strip()} AS {c.strip()}' for c in MASTER_COLS.split(','))} FROM r",
     "conform_graph": f"WITH {CONFORMED}\nSELECT {', '.join(f'g_{c.strip()} AS {c.strip()}' for c in MASTER_COLS.split(','))} FROM g",
     "conform_csv": f"WITH {CONFORMED}\nSELECT {', '.join(f'c_{c.strip()} AS {c.strip()}' for c in MASTER_COLS.split(','))} FROM c",
