@@ -164,7 +164,7 @@ def master_refresh(
     from shelfmark.schemas import EXPORT_SCHEMA, GRAPH_SCHEMA
 
     spark = rest.sparkSession
-    incremental.ensure_state(spark, root, allowlist)
+    incremental.ensure_state(spark, root)
     # The allow-list is read once (size checked) for every micro-batch of this run.
     allowed = read_allowlist(allowlist)
     if allowed is None:
