@@ -19,7 +19,7 @@ from shelfmark.operators import analytics, crawl, display, fields, harmonise, he
 from shelfmark.operators.conform import conform_csv, conform_graph, conform_rest, latest_rest_record
 from shelfmark.plans.storage import table_root
 from shelfmark.schemas import ARRAY_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
-from shelfmark.sources.sinks import CSV_NULL, latest_version, publish_parquet, write_csv_sample
+from shelfmark.sources.sinks import CSV_NULL, latest_version, new_version_path, publish_parquet, write_csv_sample
 from shelfmark.sources import pages
 from shelfmark.sources.tables import RawTables, read_table, table_path
 
@@ -128,18 +128,23 @@ def build_master_from_landed(
     """The entry job from landed files: read the REST and GraphQL page folders and the CSV export,
     conform, merge and store the master under ``out_root``; return the stored master.
 
-    Pages that do not parse and CSV lines that do not split into the export's
-    fields are written to quarantine tables beside the master (and logged);
-    everything that parses is built from. A failed read or write raises.
+    Each file is read once, into a table beside the master. Pages that do not parse and
+    CSV lines that do not split into the export's fields are set aside there (and
+    logged); everything that parses is built from. A failed read or write raises.
     """
-    rest = pages.read_rest_pages(spark, rest_pages)
-    graph = pages.read_graph_pages(spark, graph_pages)
-    export = pages.read_export_csv(spark, export_csv)
-    for name, landed in (("rest", rest), ("graph", graph), ("csv", export)):
-        path, rows = publish_parquet(landed.quarantine, os.path.join(out_root, f"quarantine_{name}"), name=f"bad_{name}")
-        if rows:
-            log.warning("%s: %d unparsable files or lines set aside at %s", name, rows, path)
-    m = merge.merge_sources(conform_rest(rest.records), conform_graph(graph.records, allowlist), conform_csv(export.records))
+    landed = {
+        "rest": pages.read_rest_pages(spark, rest_pages),
+        "graph": pages.read_graph_pages(spark, graph_pages),
+        "csv": pages.read_export_csv(spark, export_csv),
+    }
+    records = {}
+    for name, read in landed.items():
+        folder = new_version_path(os.path.join(out_root, f"landed_{name}"))
+        stored = pages.append_raw(read, folder, ("crawl_id",) if name != "csv" else ())
+        if bad := stored.quarantine.count():
+            log.warning("%s: %d unparsable files, records or lines set aside in %s", name, bad, folder)
+        records[name] = stored.records
+    m = merge.merge_sources(conform_rest(records["rest"]), conform_graph(records["graph"], allowlist), conform_csv(records["csv"]))
     path, rows = publish_parquet(storage_order(m), os.path.join(out_root, "master"), name="master")
     log.info("master catalog: %d rows at %s", rows, path)
     return spark.read.schema(MASTER_SCHEMA).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _at(spark: SparkSession, path: str):
@@ -26,3 +26,14 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made itself."""
     files, place = _at(spark, path)
     files.delete(place, True)
+
+
+def input_paths(df: DataFrame) -> DataFrame:
+    """The column ``path``: every file that a scan was given, those without a byte included.
+
+    Spark's driver lists the files for any scan; the list does not go through Python.
+    """
+    spark = df.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    made = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return type(df)(made.toDF(), spark).withColumnRenamed("value", "path")

@@ -65,6 +65,12 @@ def test_pages_and_records_that_do_not_fit_are_set_aside(spark):
     assert got.records.count() == 2 and got.records.select("title").count() == 2
     bad = sorted((r.file_name[10], r.text) for r in got.quarantine.collect())
     assert [b[0] for b in bad] == ["1", "2", "3", "4", "4"] and "typed wrongly" in bad[2][1]
+    # Stored in one pass, twice: records and what was set aside keep apart.
+    table = os.path.join(tempfile.mkdtemp(prefix="raw-"), "rest")
+    for times in (1, 2):
+        stored = pages.append_raw(got, table)
+        assert stored.records.columns == got.records.columns and sorted(r.mal_id for r in stored.records.collect()) == sorted([4, 6] * times)
+        assert sorted((r.file_name[10], r.text) for r in stored.quarantine.collect()) == sorted(bad * times)
 
 
 def test_csv_export_reads_quoted_multiline_fields(spark):
