@@ -78,7 +78,7 @@ def dealt(lang: str, known: pa.Array, ids: list[np.ndarray], n: np.ndarray, part
         if start < end:
             own = table.slice(start, end - start).combine_chunks().add_column(0, "lang", pa.array([lang] * (end - start), pa.string()))
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, own.schema) as stream:
+            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_table(own)
             yield i, sink.getvalue().to_pybytes()
 
