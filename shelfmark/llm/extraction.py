@@ -28,12 +28,15 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 # Elements that run within a line of text; all others begin a block.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that are never part of an article.
-FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split())
+FURNITURE = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea".split())
 # Names in class, id or role that mark such parts, unless these hold most of a page's paragraphs.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies footer menu nav"
     " navbar navigation newsletter notice notices popup promo related search share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements treated like marked ones: a form may wrap a whole page, and a header outside the article belongs to the site.
+DOUBTFUL = frozenset(["form", "header"])
+ARTICLE = frozenset(["main", "article"])
 # Elements that hold the article, whatever they are called.
 WHOLE = frozenset(["html", "body", "main", "article"])
 # Elements that end an open one of the same set, as their closing tags may be left out.
@@ -102,7 +105,8 @@ class Tree(HTMLParser):
             if tag in group:
                 self.end(group, LISTS)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
-        node = Node(tag, tag not in WHOLE and not MARKS.isdisjoint(names))
+        doubtful = tag in DOUBTFUL and (tag == "form" or all(n.tag not in ARTICLE for n in self.open))
+        node = Node(tag, doubtful or tag not in WHOLE and not MARKS.isdisjoint(names))
         if tag not in FURNITURE:
             self.open[-1].parts.append(node)
             self.open[-1].children.append(node)
@@ -116,6 +120,21 @@ class Tree(HTMLParser):
         self.open[-1].parts.append(data)
 
 
+def alike_first(a: list[Node], b: list[Node]) -> int:
+    """How many trees at the beginning have the same shape; matching these with each other is never worse."""
+    n = 0
+    while n < min(len(a), len(b)) and a[n].shape == b[n].shape:
+        n += 1
+    return n
+
+
+def known(a: Node, b: Node, memo: dict) -> int | None:
+    """How many nodes of two trees correspond, if that is clear at once or in ``memo``."""
+    if a.tag != b.tag:
+        return 0
+    return a.size if a.shape == b.shape else memo.get((a.shape, b.shape))
+
+
 def table(a: list[Node], b: list[Node], memo: dict) -> np.ndarray:
     """Cell i, j: the most nodes that the first i trees of ``a`` and the first j of ``b`` match in order."""
     best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
@@ -125,31 +144,39 @@ def table(a: list[Node], b: list[Node], memo: dict) -> np.ndarray:
 
 
 def matched(a: Node, b: Node, memo: dict) -> int:
-    """Simple tree matching: how many nodes of two trees correspond."""
-    if a.tag != b.tag:
-        return 0
-    if a.shape == b.shape:
-        return a.size
-    pair = a.shape, b.shape
-    if pair not in memo:
-        memo[pair] = 1 + int(table(a.children, b.children, memo)[-1, -1])
-    return memo[pair]
+    """Simple tree matching: how many nodes of two trees correspond. Pairs of inner trees wait on a stack, however deep they lie."""
+    waiting = [(a, b)]
+    while (found := known(a, b, memo)) is None:
+        x, y = waiting[-1]
+        n = alike_first(x.children, y.children)
+        left, right = x.children[n:], y.children[n:]
+        inner = {(c.shape, d.shape): (c, d) for c in left for d in right if known(c, d, memo) is None}
+        if inner:
+            waiting += inner.values()
+        else:
+            waiting.pop()
+            memo[x.shape, y.shape] = 1 + sum(c.size for c in x.children[:n]) + int(table(left, right, memo)[-1, -1])
+    return found
 
 
 def aligned(a: Node, b: Node, memo: dict) -> Iterator[tuple[Node, Node]]:
     """The corresponding nodes of two trees whose roots correspond."""
-    yield a, b
-    if not a.children or not b.children:
-        return
-    best, i, j = table(a.children, b.children, memo), len(a.children), len(b.children)
-    while i and j:
-        if best[i, j] == best[i - 1, j]:
-            i -= 1
-        elif best[i, j] == best[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            yield from aligned(a.children[i], b.children[j], memo)
+    waiting = [(a, b)]
+    while waiting:
+        a, b = waiting.pop()
+        yield a, b
+        n = alike_first(a.children, b.children)
+        waiting += zip(a.children[:n], b.children[:n])
+        left, right = a.children[n:], b.children[n:]
+        best, i, j = table(left, right, memo), len(left), len(right)
+        while i and j:
+            if best[i, j] == best[i - 1, j]:
+                i -= 1
+            elif best[i, j] == best[i, j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                waiting.append((left[i], right[j]))
 
 
 def nodes(root: Node) -> Iterator[Node]:

@@ -66,3 +66,15 @@ def test_matching_equals_the_definition(a, b):
     pairs = list(extraction.aligned(a, b, {}))
     assert extraction.matched(a, b, {}) == plain_match(a, b) == len(pairs)
     assert all(x.tag == y.tag for x, y in pairs)
+
+
+def test_deep_and_long_pages_are_aligned():
+    deep = [extraction.Tree("<div>" * n + "<p>x</p>" + "<b>y</b>" * (n % 2)).root for n in (10_000, 10_001)]
+    assert sum(1 for _ in extraction.aligned(*deep, {})) > 10_000
+    long = [extraction.Tree("<p>x</p>" * n).root for n in (50_000, 49_000)]
+    assert sum(1 for _ in extraction.aligned(*long, {})) == 49_001
+
+
+def test_forms_and_headers():
+    page = "<body><form><header>Site</header><article><header>Title</header><p>Long text here.</p></article><form><p>Find</p></form></form>"
+    assert extraction.main_text(page) == "Title\nLong text here."
