@@ -160,34 +160,17 @@ def graph_studio_names(graph: DataFrame) -> Column:
 def graph_studios_joined(graph: DataFrame, allowlist: DataFrame, column: str = "studio_name") -> DataFrame:
     """Allow-list filtering as a join, for allow-lists too long to inline.
 
-    Adds ``_studios``: kept names, first-seen order, ["Unknown"] when none.
-    Each row is tagged with an id straight off the scan (file split and
-    position), so both uses of the rows see the same ids; the names are
-    regrouped per row, which holds at most that row's own studios.
+    Adds ``_studios``: kept names, first-seen order, ["Unknown"] when none. Each
+    distinct list of names is filtered once and found again by its content, so the
+    result does not depend on how rows are read or dealt out.
     """
-    keyed = graph.withColumn("_row", F.monotonically_increasing_id())
-    names = keyed.select(
-        "_row", F.posexplode(lower_trim_all(graph_studio_names(graph))).alias("_pos", "_name")
-    )
+    listed = graph.withColumn("_names", F.coalesce(lower_trim_all(graph_studio_names(graph)), F.array().cast("array<string>")))
+    names = listed.select("_names").distinct().select("_names", F.posexplode("_names").alias("_pos", "_name"))
     allowed = allowlist.select(F.lower(F.trim(F.col(column))).alias("_name")).distinct()
-    kept = (
-        names.join(allowed, "_name", "left_semi")
-        .groupBy("_row", "_name")
-        .agg(F.min("_pos").alias("_pos"))
-        .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("_pos", "_name"))).alias("_kept"))
-        .select("_row", F.transform("_kept", lambda x: x["_name"]).alias("_kept"))
-    )
-    return (
-        keyed.join(kept, "_row", "left")
-        .withColumn(
-            "_studios",
-            F.when(F.coalesce(F.size("_kept"), F.lit(0)) > 0, F.col("_kept")).otherwise(
-                F.array(F.lit(UNKNOWN_STUDIO))
-            ),
-        )
-        .drop("_row", "_kept")
-    )
+    kept = names.join(allowed, "_name", "left_semi").groupBy("_names").agg(F.sort_array(F.collect_list(F.struct("_pos", "_name"))).alias("_kept"))
+    found = kept.select("_names", F.array_distinct(F.col("_kept._name")).alias("_studios"))
+    unknown = F.array(F.lit(UNKNOWN_STUDIO))
+    return listed.join(found, "_names", "left").withColumn("_studios", F.coalesce("_studios", unknown)).select(*graph.columns, "_studios")
 
 
 def graph_mapping(studios: Column) -> dict[str, Column]:

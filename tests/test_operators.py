@@ -223,7 +223,7 @@ def test_long_allowlist_join_path_matches_inline_path(spark, odd_dir):
     allow = read_table(spark, odd_dir, "studio_allowlist")
     names = [r[0] for r in allow.collect()]
     inline = graph.select("id", graph_studio_names(graph).alias("n"), allowlist_filter(graph_studio_names(graph), names).alias("s"))
-    joined = graph_studios_joined(graph, allow).select("id", graph_studio_names(graph).alias("n"), F.col("_studios").alias("s"))
+    joined = graph_studios_joined(graph.repartition(7), allow).select("id", graph_studio_names(graph).alias("n"), F.col("_studios").alias("s"))
     assert sorted(map(tuple, inline.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
 
 
