@@ -7,26 +7,29 @@ restaurants that spell it byte by byte, each byte in the context of the five bef
 it; a table opened there sends a customer to the restaurant of the context without
 its first byte, which contexts share. What these restaurants spell beyond the known words is
 the probability of an unknown one; as in the baseline, all unknown words are one token.
-Gibbs sweeps seat all customers of the spelling restaurants anew, and the
-predictive probabilities of several seatings are averaged. The restaurants of the words
-before hold the tables that their customers are expected to open.
+Gibbs sweeps seat all customers anew, given the tables of the sweep before, and the
+predictive probabilities of several seatings are averaged.
 
 Texts are dealt into blocks by a hash. A block counts its words and pairs of words once and gets
 back their corpus counts and probabilities, so that neither has to fit one machine. Pairs
-travel as sorted 64-bit hashes, and their counts return in the same order.
+travel as sorted 64-bit hashes, and their counts return in the same order. The draws that
+seat a pair are hashed from it, so all blocks that meet it see the same tables.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmark.llm.tables import stored
 
@@ -34,8 +37,10 @@ END = b"\n"
 ORDER = 6
 DISCOUNT, STRENGTH = 0.5, 1.0
 WORD_DISCOUNT = 0.7
+SWEEPS = 2
 BLOCK_BYTES = 16_000_000
 BLOCK_WORDS = 200_000
+BATCH = 50_000
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,11 +155,28 @@ def unpacked(parts: pd.Series, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for p in parts)])
 
 
-def word_ids(words: pd.Series) -> np.ndarray:
+def word_ids(words: list[bytes] | pd.Series) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     return pd.util.hash_array(np.array([*map(bytes, words), None], object)[:-1], categorize=False).view(np.int64)
 
 
+def tokenized(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The tokens of all texts in a row as places in a vocabulary, how many each text has, and the vocabulary.
+
+    Each text ends with the end mark, which stands first in the vocabulary.
+    """
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
+    words, owner = parts.flatten(), pc.list_parent_indices(parts)
+    real = pc.greater(pc.binary_length(words), 0)
+    coded = words.filter(real).dictionary_encode()
+    sizes = np.bincount(owner.filter(real).to_numpy(), minlength=len(texts)) + 1
+    inside = np.ones(sizes.sum(), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    tokens = np.zeros(len(inside), np.uint32)
+    tokens[inside] = coded.indices.to_numpy().view(np.uint32) + 1
+    return tokens, sizes, pa.concat_arrays([pa.array([END], pa.binary()), coded.dictionary.cast(pa.binary())])
+
+
 def pairs(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The word before each token, the sorted hashes of the distinct pairs, and which of them each token ends.
 
@@ -165,22 +187,30 @@ def pairs(tokens: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return before, *np.unique(ids[before] * np.uint64(0x9E3779B97F4A7C15) + ids[tokens], return_inverse=True)
 
 
-def expected_tables(customers: np.ndarray, room: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Tables that the ``customers`` of a dish are expected to open in a restaurant of ``room`` customers in all.
+def usual_tables(customers: np.ndarray | float) -> np.ndarray | float:
+    """How many tables the customers of a restaurant of words open on average under the prior."""
+    scale = math.gamma(STRENGTH + 1) / math.gamma(STRENGTH + WORD_DISCOUNT)
+    return (scale * (customers + STRENGTH + (WORD_DISCOUNT - 1) / 2) ** WORD_DISCOUNT - STRENGTH) / WORD_DISCOUNT
+
+
+def draw_tables(customers: np.ndarray, others: np.ndarray | float, chances: np.ndarray, tickets: np.ndarray) -> np.ndarray:
+    """Tables of each dish after its ``customers`` sat down in a restaurant that has ``others`` tables.
 
-    ``chances`` is the dish's probability in the parent restaurant. The restaurant's other tables count
-    as many as its customers open on average under the prior.
+    ``chances`` is the dish's probability in the parent restaurant. Customers come one by one, and
+    from the twentieth on in groups of a tenth. Equal unsigned ``tickets`` draw alike.
     """
-    scale = math.gamma(STRENGTH + 1) / math.gamma(STRENGTH + WORD_DISCOUNT)
-    new = scale * (room + STRENGTH + (WORD_DISCOUNT - 1) / 2) ** WORD_DISCOUNT * chances
-    tables, seated = np.minimum(customers, 1).astype(float), 1
+    new = (STRENGTH + WORD_DISCOUNT * others) * chances
+    tables, seated = np.minimum(customers, 1), 1
     here = np.nonzero(customers > 1)[0]
     while len(here):
         most = max(seated + 1, seated * 11 // 10)
         come = np.minimum(customers[here], most) - seated
-        tables[here] += come * new[here] / (new[here] + seated - WORD_DISCOUNT * tables[here])
+        opened = come * new[here] / (new[here] + seated - WORD_DISCOUNT * tables[here])
+        mixed = (tickets[here] ^ np.uint64(seated)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+        tables[here] += np.floor(opened + (mixed >> np.uint64(11)) / 2.0**53).astype(np.int64)
         seated, here = most, here[customers[here] > most]
-    return np.minimum(tables, customers)
+    return tables
 
 
 def pair_totals(requests: pd.DataFrame) -> pd.DataFrame:
@@ -194,17 +224,32 @@ def pair_totals(requests: pd.DataFrame) -> pd.DataFrame:
     return requests[["block", "bucket"]].assign(totals=[packed(t) for t in np.split(totals, ends[:-1])])
 
 
-def met_pairs(texts: pd.DataFrame, told: pd.DataFrame, n: int) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame, np.ndarray]:
-    """A block's words, tokens and distinct pairs with their tables, and which pair each token ends."""
-    asked = told["totals"].notna()
-    words = told[~asked].drop_duplicates("at").sort_values("at")
-    tokens, times = unpacked(texts["tokens"], np.uint32), words["times"].to_numpy()
-    before, found, which = pairs(tokens, words["id"].to_numpy())
-    totals = unpacked(told[asked].sort_values("at")["totals"], np.uint64).astype(np.int64)
-    first, second = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
-    first[which], second[which] = before, tokens
-    tables = expected_tables(totals >> 1, times[first], times[second] / max(n, 1))
-    return words, tokens, pd.DataFrame({"before": first, "word": second, "times": totals >> 1, "tables": tables, "own": totals & 1}), which
+class Block:
+    """A block's tokens, its distinct words with what the corpus says of them, and its distinct pairs of words."""
+
+    def __init__(self, texts: pd.DataFrame, told: pd.DataFrame):
+        asked = told["totals"].notna()
+        self.words = told[~asked].drop_duplicates("at").sort_values("at")
+        self.tokens, self.times = unpacked(texts["tokens"], np.uint32), self.words["times"].to_numpy()
+        before, self.found, self.which = pairs(self.tokens, self.words["id"].to_numpy())
+        totals = unpacked(told[asked].sort_values("at")["totals"], np.uint64).astype(np.int64)
+        self.customers, self.own = totals >> 1, totals & 1
+        self.before, self.word = np.zeros((2, len(self.found)), np.int64)
+        self.before[self.which], self.word[self.which] = before, self.tokens
+
+    def tables(self, sweep: int, n: int) -> np.ndarray:
+        """The tables of each pair in a sweep; the first one starts from what ``n`` tokens suggest."""
+        if sweep == 1:
+            others, chances = usual_tables(self.times), self.times / max(n, 1)
+        else:
+            others, chances = (self.words[f"{c}{sweep - 1}"].to_numpy() for c in ("opened", "alone"))
+        return draw_tables(self.customers, others[self.before], chances[self.word], self.found + np.uint64(sweep))
+
+    def chances(self, sweep: int, n: int) -> np.ndarray:
+        """The probability of each pair's second word after its first, as a sweep left the tables."""
+        opened, alone = (self.words[f"{c}{sweep}"].to_numpy() for c in ("opened", "alone"))
+        fresh = (STRENGTH + WORD_DISCOUNT * opened[self.before]) * alone[self.word]
+        return (self.customers - WORD_DISCOUNT * self.tables(sweep, n) + fresh) / (STRENGTH + self.times[self.before])
 
 
 def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,26 +267,30 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
     block = F.pmod(F.xxhash64(key, text), F.lit(blocks))
     rows = docs.select(block.alias("block"), F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
 
-    def count(block: pd.DataFrame) -> pd.DataFrame:
-        place = defaultdict(None, {END: 0})
-        place.default_factory = place.__len__
-        texts = [np.fromiter(map(place.__getitem__, [*body.encode().lower().split(), END]), np.uint32) for body in block["text"]]
-        tokens, taught = np.concatenate(texts), np.repeat(block["learn"].to_numpy(bool), [*map(len, texts)])
-        ids = word_ids(place)
-        _, found, which = pairs(tokens, ids)
-        met = np.bincount(which, taught).astype(np.uint32)
-        bucket = (found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-        buckets, starts = np.unique(bucket, return_index=True)
-        parts = [
-            pd.DataFrame({"key": block["key"], "tokens": [*map(packed, texts)]}),
-            pd.DataFrame({"word": [*place], "at": np.arange(len(place)), "id": ids, "times": np.bincount(tokens, taught, len(place)).astype(np.int64)}),
-            pd.DataFrame({"bucket": buckets.astype(np.int64), "pairs": [*map(packed, np.split(found, starts[1:]))], "met": [*map(packed, np.split(met, starts[1:]))]}),
-        ]
-        return pd.concat([p.astype(object) for p in parts]).assign(block=block["block"].iloc[0])
-
     kind = rows.schema["key"].dataType.simpleString()
     shape = f"block long, key {kind}, tokens binary, word binary, at long, id long, times long, bucket long, pairs binary, met binary"
-    rows.groupBy("block").applyInPandas(count, shape).write.parquet(os.path.join(folder, "counts"))
+    layout = to_arrow_schema(spark.createDataFrame([], shape).schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches)
+        tokens, sizes, words = tokenized(block["text"])
+        taught = np.repeat(block["learn"].to_numpy(), sizes)
+        ids = np.concatenate([word_ids(words[i : i + BATCH].to_pylist()) for i in range(0, len(words), BATCH)])
+        _, found, which = pairs(tokens, ids)
+        met = np.bincount(which, taught).astype(np.uint32)
+        buckets, starts = np.unique((found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), return_index=True)
+        per_text = pa.array([*map(packed, np.split(tokens, np.cumsum(sizes)[:-1]))], pa.binary())
+        per_bucket = {name: pa.array([*map(packed, np.split(x, starts[1:]))], pa.binary()) for name, x in (("pairs", found), ("met", met))}
+        for part in (
+            {"key": block["key"], "tokens": per_text},
+            {"word": words, "at": np.arange(len(words)), "id": ids, "times": np.bincount(tokens, taught, len(words)).astype(np.int64)},
+            {"bucket": buckets.astype(np.int64), **per_bucket},
+        ):
+            size = len(next(iter(part.values())))
+            part["block"] = np.full(size, block["block"][0].as_py())
+            yield from pa.table({f.name: part[f.name] if f.name in part else pa.nulls(size, f.type) for f in layout}).to_batches(BATCH)
+
+    rows.groupBy("block").applyInArrow(count, shape).write.parquet(os.path.join(folder, "counts"))
     texts, counts, asked = (spark.read.schema(shape).parquet(os.path.join(folder, "counts")).where(F.col(c).isNotNull()) for c in ("tokens", "word", "pairs"))
     texts = texts.select("block", "key", "tokens")
     counts.groupBy("word").agg(F.sum("times").alias("times")).write.parquet(os.path.join(folder, "words"))
@@ -260,32 +309,47 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
         of_words = counts.select("block", "at", "id").join(vocabulary, "id").select("block", "at", "id", *[c for c in vocabulary.columns if c != "id"], F.lit(None).cast("binary").alias("totals"))
         return of_words.union(totals.select("block", "bucket", F.lit(0).cast("long"), *others, "totals"))
 
-    def seat_pairs(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        words, _, met, _ = met_pairs(texts, told, n)
-        tables = met["tables"] * met["own"]
-        sums = pd.DataFrame({"id": words["id"].to_numpy(), "opened": np.bincount(met["before"], tables, len(words)), "sent": np.bincount(met["word"], tables, len(words))})
-        return sums[(sums["opened"] > 0) | (sums["sent"] > 0)]
-
-    seated = texts.groupBy("block").cogroup(told(spellings.select("id", "times")).groupBy("block")).applyInPandas(seat_pairs, "id long, opened double, sent double")
-    seated.groupBy("id").agg(F.sum("opened").alias("opened"), F.sum("sent").alias("sent")).write.parquet(os.path.join(folder, "tables"))
-    tables = spark.read.schema("id long, opened double, sent double").parquet(os.path.join(folder, "tables"))
-    customers = tables.agg(F.coalesce(F.sum("sent"), F.lit(0.0))).first()[0]
+    def seat_all(vocabulary: DataFrame, sweep: int, top_tables: float | None) -> tuple[DataFrame, float]:
+        """The vocabulary with each word's tables and its chance without context after a sweep, and the tables of the top restaurant."""
+
+        def seat_pairs(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+            block = Block(texts, told)
+            tables, size = block.tables(sweep, n) * block.own, len(block.words)
+            sums = {"id": block.words["id"].to_numpy(), "opened": np.bincount(block.before, tables, size), "sent": np.bincount(block.word, tables, size)}
+            return pd.DataFrame(sums).query("opened > 0 or sent > 0")
+
+        needed = told(vocabulary.select("id", "times", *[c for c in vocabulary.columns if c in (f"opened{sweep - 1}", f"alone{sweep - 1}")]))
+        seated = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(seat_pairs, "id long, opened double, sent double")
+        sums = stored(seated.groupBy("id").agg(F.sum("opened").alias(f"opened{sweep}"), F.sum("sent").alias("sent")))
+        customers = sums.agg(F.coalesce(F.sum("sent"), F.lit(0.0))).first()[0]
+        others = usual_tables(customers) if top_tables is None else top_tables
+
+        @pandas_udf("double")
+        def seat_words(sent: pd.Series, chances: pd.Series, ids: pd.Series) -> pd.Series:
+            tickets = ids.to_numpy().view(np.uint64) + np.uint64(sweep)
+            return pd.Series(draw_tables(sent.to_numpy().astype(np.int64), others, chances.to_numpy(), tickets).astype(float))
+
+        chance = F.when(F.col("times") > 0, F.pow(F.lit(10.0), "spelling")).otherwise(1 - known)
+        placed = vocabulary.join(sums, "id", "left").fillna(0.0, [f"opened{sweep}", "sent"])
+        placed = stored(placed.withColumn("top", seat_words("sent", chance, "id")))
+        top_tables = placed.agg(F.coalesce(F.sum("top"), F.lit(0.0))).first()[0]
+        alone = (F.col("sent") - WORD_DISCOUNT * F.col("top") + (STRENGTH + WORD_DISCOUNT * top_tables) * chance) / (STRENGTH + customers)
+        return placed.withColumn(f"alone{sweep}", alone).drop("sent", "top"), top_tables
+
+    vocabulary, top_tables = spellings, None
+    for sweep in range(1, SWEEPS + 1):
+        vocabulary, top_tables = seat_all(vocabulary, sweep, top_tables)
 
     def score(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        words, tokens, met, which = met_pairs(texts, told, n)
-        times = words["times"].to_numpy()
-        base = np.log10(times + 0.1) - math.log10(n + 0.1 * (v + 1))
-        spelling = np.where(times > 0, 10 ** words["spelling"].to_numpy(), 1 - known)
-        alone = (np.maximum(0, words["sent"].to_numpy() - WORD_DISCOUNT) + (STRENGTH + WORD_DISCOUNT * v) * spelling) / (STRENGTH + customers)
-        before = met["before"].to_numpy()
-        fresh = (STRENGTH + WORD_DISCOUNT * words["opened"].to_numpy()[before]) * alone[met["word"]]
-        model = np.log10((met["times"] - WORD_DISCOUNT * met["tables"] + fresh).to_numpy() / (STRENGTH + times[before]))
+        block = Block(texts, told)
+        base = np.log10(block.times + 0.1) - math.log10(n + 0.1 * (v + 1))
+        model = np.log10(sum(block.chances(sweep, n) for sweep in range(1, SWEEPS + 1)) / SWEEPS)
         sizes = texts["tokens"].map(len).to_numpy() // 4
-        sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in ((times > 0).astype(np.int64)[tokens], base[tokens], model[which])]
+        each = ((block.times > 0).astype(np.int64)[block.tokens], base[block.tokens], model[block.which])
+        sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in each]
         return pd.DataFrame({"n_tokens": sizes, "n_known": sums[0], "base_score": sums[1], "score": sums[2], "key": texts["key"].to_numpy()})
 
-    vocabulary = spellings.join(tables, "id", "left").fillna(0.0, ["opened", "sent"])
-    scored = texts.groupBy("block").cogroup(told(vocabulary).groupBy("block")).applyInPandas(
+    scored = texts.groupBy("block").cogroup(told(vocabulary.drop("spelling")).groupBy("block")).applyInPandas(
         score, f"n_tokens long, n_known long, base_score double, score double, key {kind}"
     )
     return scored.select(
