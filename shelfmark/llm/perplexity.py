@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfmark.llm.tables import stored
+from shelfmark.llm.tables import stored, written
 
 END = b"\n"
 ORDER = 6
 DISCOUNT, STRENGTH = 0.5, 1.0
 WORD_DISCOUNT = 0.7
 SWEEPS = 2
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 BLOCK_WORDS = 200_000
 BATCH = 50_000
 
@@ -290,18 +290,16 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
             part["block"] = np.full(size, block["block"][0].as_py())
             yield from pa.table({f.name: part[f.name] if f.name in part else pa.nulls(size, f.type) for f in layout}).to_batches(BATCH)
 
-    rows.groupBy("block").applyInArrow(count, shape).write.parquet(os.path.join(folder, "counts"))
+    written(rows.groupBy("block").applyInArrow(count, shape), os.path.join(folder, "counts"))
     texts, counts, asked = (spark.read.schema(shape).parquet(os.path.join(folder, "counts")).where(F.col(c).isNotNull()) for c in ("tokens", "word", "pairs"))
     texts = texts.select("block", "key", "tokens")
-    counts.groupBy("word").agg(F.sum("times").alias("times")).write.parquet(os.path.join(folder, "words"))
-    words = spark.read.schema("word binary, times long").parquet(os.path.join(folder, "words"))
+    words = written(counts.groupBy("word").agg(F.sum("times").alias("times")), os.path.join(folder, "words"))
     n, v = words.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     identified = pandas_udf(lambda words: pd.Series(word_ids(words)), "long")
-    word_probabilities(words).withColumn("id", identified("word")).drop("word").write.parquet(os.path.join(folder, "spellings"))
-    spellings = spark.read.schema("times long, spelling double, id long").parquet(os.path.join(folder, "spellings"))
+    spellings = written(word_probabilities(words).withColumn("id", identified("word")).drop("word"), os.path.join(folder, "spellings"))
     known = spellings.where("times > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()[0]
-    asked.select("block", "bucket", "pairs", "met").groupBy("bucket").applyInPandas(pair_totals, "block long, bucket long, totals binary").write.parquet(os.path.join(folder, "pairs"))
-    totals = spark.read.schema("block long, bucket long, totals binary").parquet(os.path.join(folder, "pairs"))
+    answered = asked.select("block", "bucket", "pairs", "met").groupBy("bucket").applyInPandas(pair_totals, "block long, bucket long, totals binary")
+    totals = written(answered, os.path.join(folder, "pairs"))
 
     def told(vocabulary: DataFrame) -> DataFrame:
         """What each block gets back: a row for each of its words, and the counts of its pairs."""
@@ -320,7 +318,7 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
 
         needed = told(vocabulary.select("id", "times", *[c for c in vocabulary.columns if c in (f"opened{sweep - 1}", f"alone{sweep - 1}")]))
         seated = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(seat_pairs, "id long, opened double, sent double")
-        sums = stored(seated.groupBy("id").agg(F.sum("opened").alias(f"opened{sweep}"), F.sum("sent").alias("sent")))
+        sums = written(seated.groupBy("id").agg(F.sum("opened").alias(f"opened{sweep}"), F.sum("sent").alias("sent")), os.path.join(folder, f"tables{sweep}"))
         customers = sums.agg(F.coalesce(F.sum("sent"), F.lit(0.0))).first()[0]
         others = usual_tables(customers) if top_tables is None else top_tables
 
@@ -331,7 +329,7 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
 
         chance = F.when(F.col("times") > 0, F.pow(F.lit(10.0), "spelling")).otherwise(1 - known)
         placed = vocabulary.join(sums, "id", "left").fillna(0.0, [f"opened{sweep}", "sent"])
-        placed = stored(placed.withColumn("top", seat_words("sent", chance, "id")))
+        placed = written(placed.withColumn("top", seat_words("sent", chance, "id")), os.path.join(folder, f"words{sweep}"))
         top_tables = placed.agg(F.coalesce(F.sum("top"), F.lit(0.0))).first()[0]
         alone = (F.col("sent") - WORD_DISCOUNT * F.col("top") + (STRENGTH + WORD_DISCOUNT * top_tables) * chance) / (STRENGTH + customers)
         return placed.withColumn(f"alone{sweep}", alone).drop("sent", "top"), top_tables
