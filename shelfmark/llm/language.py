@@ -8,7 +8,6 @@ the language. The machines are fitted on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -21,7 +20,6 @@ from pyspark.sql.functions import pandas_udf
 
 FEATURES = 4096
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Close relatives among common languages; a language not listed is a family of its own.
 FAMILIES = {
     "germanic": ("da", "de", "en", "nl", "no", "sv"),
@@ -31,6 +29,11 @@ FAMILIES = {
 BLANKS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as ½ are none."""
+    return any(map(str.isalpha, text))
+
+
 def features(text: str) -> np.ndarray:
     """The share of each hashed byte triple in the lower-cased text, as a square root; all that is no letter counts as a blank."""
     b = np.frombuffer(f" {text.lower()} ".encode().translate(BLANKS), np.uint8).astype(np.uint32)
@@ -84,7 +87,7 @@ class LanguageModel:
 
     def tell(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 for a null text, one without letters, or a model that learned nothing."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         x = features(text)
         family, sure = self.families.decide(x)
@@ -109,7 +112,7 @@ def fit_languages(
     @pandas_udf("binary")
     def measured(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield batch.map(lambda t: features(t).astype(np.float16).tobytes() if t and LETTER.search(t) else None)
+            yield batch.map(lambda t: features(t).astype(np.float16).tobytes() if t and has_letter(t) else None)
 
     sample = [r for r in rows.where(picked).select("lang", measured("text").alias("x")).collect() if r.x]
     if not sample:

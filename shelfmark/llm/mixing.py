@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.llm.tables import stored
+
+FEW_SOURCES = 10_000  # their table takes less than 10 MB
 TERMS = 80  # of a Poisson distribution with a mean of at most 16
 
 
@@ -56,6 +59,9 @@ def mix_sources(
     law = law.select("source", "draws", F.expr(f"""
         aggregate(sequence(1, {TERMS}), struct(exp(-rate / draws) AS p, array(exp(-rate / draws)) AS upto),
             (a, k) -> struct(a.p * rate / draws / k AS p, concat(a.upto, array(element_at(a.upto, -1) + a.p * rate / draws / k)) AS upto)).upto""").alias("upto"))
+    law = stored(law)
+    if law.count() <= FEW_SOURCES:
+        law = F.broadcast(law)
     row = docs.select(F.struct(*[F.col(c) for c in columns]).alias("row"), F.col(source).alias("source"), F.xxhash64(F.lit(seed), key, text).alias("ticket"))
     drawn = "size(filter(upto, u -> u <= shiftrightunsigned(xxhash64(ticket, i), 11) / 9007199254740992D))"
     times = f"aggregate(sequence(1L, draws), 0, (n, i) -> n + {drawn})"

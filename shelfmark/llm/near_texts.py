@@ -112,8 +112,8 @@ def group_near_texts(
     prints = stored(rows.groupBy("id").agg(F.min("key").alias("first")))
     groups = components(close_pairs(prints, distance))
     placed = stored(prints.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    firsts = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    return rows.join(placed.join(firsts, "component"), "id").select(
+    firsts = stored(placed.groupBy("component").agg(F.min("first").alias("component_id")))  # so that a large group's join is split
+    return rows.join(stored(placed.join(firsts, "component").select("id", "component_id")), "id").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("id"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -94,23 +95,23 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_
 
     ``n_links`` counts the other rows whose cosine is at least ``cosine``;
     ``component_id`` is the smallest key that links reach. Vectors that are null,
-    zero or hold null or non-finite components link with nothing, nor do those
-    whose length is not the table's most frequent. Repeated rows count as
+    zero or hold null or non-finite components link with nothing. Vectors of
+    different lengths never link; each length is searched by itself. Repeated rows count as
     vectors of their own. Centroids and codewords are fitted on about ``SAMPLE`` rows.
     """
     sound = f"size({vector}) > 0 AND forall({vector}, v -> v IS NOT NULL AND NOT isnan(v) AND abs(v) < double('Infinity')) AND exists({vector}, v -> v <> 0)"
     usable = F.coalesce(F.expr(sound), F.lit(False))
     rows = vectors.select(F.col(key).alias("key"), F.when(usable, F.col(vector).cast("array<double>")).alias("v"))
-    most = rows.where("v IS NOT NULL").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = most.n if most else 0
-    rows = rows.withColumn("id", F.when(F.size("v") == length, F.xxhash64("v")))
+    rows = rows.withColumn("id", F.when(F.col("v").isNotNull(), F.xxhash64("v")))
     distinct = stored(rows.where("id IS NOT NULL").groupBy("id").agg(F.any_value("v").alias("v"), F.min("key").alias("first"), F.count("*").alias("copies")))
-    links = near_links(distinct, cosine) if most else distinct.selectExpr("id AS a", "id AS b", "0L AS links")
+    lengths = [r.n for r in distinct.select(F.size("v").alias("n")).distinct().collect()]
+    none = distinct.where("false").selectExpr("id AS a", "id AS b", "0L AS links")
+    links = reduce(DataFrame.union, [near_links(distinct.where(F.size("v") == n), cosine) for n in lengths], none)
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = components(links.where("a <> b").select("a", "b"))
     placed = stored(distinct.drop("v").join(groups, "id", "left").join(counts, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    firsts = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = placed.join(firsts, "component").select("id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    firsts = stored(placed.groupBy("component").agg(F.min("first").alias("component_id")))  # so that a large group's join is split
+    found = stored(placed.join(firsts, "component").select("id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     linked = rows.where("id IS NOT NULL").join(found, "id").select("key", "n_links", "component_id")
     alone = rows.where("id IS NULL").select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
     return linked.unionByName(alone).select(F.col("key").alias(key), "n_links", "component_id", (F.col("key") == F.col("component_id")).alias("kept"))

@@ -31,26 +31,29 @@ def stretches(text: str) -> list[str]:
 class Encoder(dict):
     """The ids of stretches met so far, and with them of whole texts, without added begin or end tokens.
 
-    Up to ``remembered`` stretches stay in memory (about 200 bytes each).
+    Stretches stay in memory until they take about ``remembered`` bytes.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 200_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered = remembered
+        self.remembered, self.used = remembered, 0
 
     def __missing__(self, stretch: str) -> bytes:
         ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
-        self[stretch] = packed = pack(f"<{len(ids)}I", *ids)
+        packed = pack(f"<{len(ids)}I", *ids)
+        self.used += 2 * len(stretch) + len(packed) + 180  # the last for the entry and its two objects
+        if self.used > self.remembered:
+            self.clear()
+            self.used = 0
+        self[stretch] = packed
         return packed
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a null text has none."""
         for text in texts:
             yield b"".join(map(self.__getitem__, stretches(text or "")))
-            if len(self) > self.remembered:
-                self.clear()
 
 
 @lru_cache(maxsize=1)

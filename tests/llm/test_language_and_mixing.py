@@ -34,6 +34,10 @@ def test_odd_texts_and_labels(spark):
     assert {r[0].lang_pred for r in docs.select(language.language_of("text", untaught)).collect()} == {"und"}
 
 
+def test_number_signs_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½ ²", "12 !", "_", "Ⅷ"])) and all(map(language.has_letter, ["é", "1 字"]))
+
+
 @pytest.mark.parametrize("rate", [0.3, 1.0, 4.0, 40.0])
 def test_copies_follow_a_poisson_distribution(spark, rate):
     docs = spark.range(4_000).selectExpr("id AS doc_id", "'abc' AS text", "'a' AS source")

@@ -37,3 +37,11 @@ def test_links_equal_brute_force(spark, monkeypatch, cell):
 
 def test_no_rows(spark):
     assert near_vectors.link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_every_length_link(spark):
+    # Made up for the test.
+    rows = [(i, [1.0, 0.0, float(i)], None) for i in range(5)] + [(10, [1.0, 2.0], None), (11, [2.0, 4.0], None), (12, [1.0], None)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, v string")).collect()}
+    assert (got[10], got[11], got[12]) == ((1, 10), (1, 10), (0, 12))
+    assert got[0] == (0, 0) and got[3] == (2, 2)

@@ -29,7 +29,7 @@ def packed(ids):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_the_library(tokenizer_path, name):
-    plain, cached = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name), remembered=50)
+    plain, cached = Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name), remembered=10_000)
 
     @settings(max_examples=3000, deadline=None)
     @given(st.lists(st.sampled_from(["a", "B", "'s", " ", "  ", "\n", "\t", ".", ",", "_", "!", "1", "é", "́", "\x1f", "\0", "<|endoftext|>", "Σ"])))
@@ -40,6 +40,12 @@ def test_encoder_equals_the_library(tokenizer_path, name):
     same()
 
 
+def test_encoder_forgets_by_bytes(tokenizer_path):
+    known = Encoder(tokenizer_path("byte_bpe_50k.json"), remembered=100_000)
+    for _ in known.encode(chr(0x4E00 + i) * 500 for i in range(200)):  # long stretches without blanks
+        assert sum(2 * len(k) + len(v) for k, v in known.items()) <= 100_000
+
+
 def test_token_counts(spark, tokenizer_path):
     path = tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
