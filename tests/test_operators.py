@@ -262,3 +262,40 @@ def test_health_wrapper_with_data_list(spark):
     )
     row = health.health_report(df).first()
     assert (row.producers, row.label) == (2, 3)
+
+
+def test_batch_title_search_finds_what_contains_the_key_and_never_broadcasts_grams(spark):
+    from shelfmark.operators import requests as rq
+
+    titles = [
+        (1, "Star Sea", "Sea of Stars"), (1, "Star Sea", "Sea of Stars"), (2, "Rust", None), (None, None, "100% Starry"),
+        (3, "sea", "SEA"), (4, "", ""), (5, "Böse Über", "x"), (6, "Aaaa", "aa"),
+    ]
+    master = spark.createDataFrame([(*t, 2000) for t in titles], "mal_id bigint, title string, title_english string, release_year int")
+    texts = ["star", "STAR ", "sea", "s", "ar", "0%s", "seastar", "aaa", "über", " ", None, "none such"]
+    asked = spark.createDataFrame(
+        [(i, "search", t, None, None) for i, t in enumerate(texts)] + [(99, "status", "star", None, None)],
+        "request_id bigint, kind string, text string, year_text string, genre_text string",
+    )
+    key = lambda t: (t or "").replace(" ", "").lower()
+    expected = [
+        (i, *t, 2000) for i, text in enumerate(texts) if key(text) for t in titles if key(text) in key(t[1]) or key(text) in key(t[2])
+    ]
+    found = rq.batch_title_search(asked, master)
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+
+    # Grams are many times the size that Spark expects of them, so that a broadcast could fill its driver.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = rq.batch_title_search(asked, master)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*(0123456789)"))
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = []
+            for under in plan[i + 1:]:
+                if depth(under) <= depth(line):
+                    break
+                below.append(under)
+            assert not any("Generate" in x and "title" in x for x in below)
