@@ -299,3 +299,14 @@ def test_batch_title_search_finds_what_contains_the_key_and_never_broadcasts_gra
                     break
                 below.append(under)
             assert not any("Generate" in x and "title" in x for x in below)
+
+
+def test_merge_joins_each_source_once(spark):
+    keyed = lambda ids, title: spark.createDataFrame([(i, title) for i in ids], "mal_id bigint, title string")
+    sources = [align_schema(keyed(ids, t), {"mal_id": F.col("mal_id"), "title": F.col("title")}) for ids, t in
+               (([1, 2, 3], "r"), ([2, 2, 4, 6, None], "g"), ([3, 2, 4, 5, 5, None], "c"))]
+    merged = merge.merge_sources(*sources)
+    rows = sorted((r.mal_id or 0, r.title) for r in merged.collect())
+    assert rows == [(0, "c"), (0, "g"), (1, "r"), (2, "r"), (2, "r"), (3, "r"), (4, "g"), (5, "c"), (5, "c"), (6, "g")]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 2
