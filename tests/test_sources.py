@@ -87,6 +87,26 @@ def test_csv_export_reads_quoted_multiline_fields(spark):
     assert len(got.quarantine.collect()) == 1
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark):
+    # A made-up export whose quoted fields hold what elsewhere ends a field or a record.
+    root = tempfile.mkdtemp(prefix="export-")
+    notes = ['a\n"",""\n', "", "\n\n", 'say ""x"",\n', "plain", '""\n' * 40, 'b,""']
+    with open(os.path.join(root, "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(h for _, h in EXPORT_HEADERS) + "\n")
+        fh.writelines(f'{i},5" wide,"{notes[i % 7]}"' + ",z" * 21 + "\n" for i in range(700))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = pages.read_export_csv(spark, root)
+        assert spark.read.text(root).rdd.getNumPartitions() > 10
+        rows = {int(r.anime_id): (r.name, r.english_name) for r in got.records.collect()}
+        assert rows == {i: ('5" wide', notes[i % 7].replace('""', '"') or None) for i in range(700)}
+        assert got.quarantine.count() == 0
+        assert not any("BatchScan csv" in line or "FileScan csv" in line for line in got.rows._jdf.queryExecution().executedPlan().toString().splitlines())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_validate_sources_counts_files(spark, landed):
     csv_root = tempfile.mkdtemp(prefix="export-")
     header = ",".join(h for _, h in EXPORT_HEADERS)
