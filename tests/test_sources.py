@@ -119,6 +119,21 @@ def test_validate_sources_counts_files(spark, landed):
         pages.validate_sources(spark, os.path.join(landed, "absent"), landed, csv_root).collect()
 
 
+def test_csv_records_are_counted_across_blocks_of_a_file(spark):
+    root = tempfile.mkdtemp(prefix="export-")
+    with open(os.path.join(root, "export.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(h for _, h in EXPORT_HEADERS) + "\n")
+        fh.writelines(f'{i},"' + "line\n" * 9 + '"' + ",z" * 22 + "\n" for i in range(300))
+        fh.write("too,short\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        row = pages.source_check("csv", pages.list_files(spark, root, "*.csv"), pages.read_export_csv(spark, root)).first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tuple(row) == ("csv", 1, 300, 1, False)
+
+
 def test_published_versions_replace_each_other(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="published-"), "table")
     assert sinks.latest_version(spark, root) is None
