@@ -47,10 +47,10 @@ def append_distinct(path: str, columns: Sequence[str], partition_by: str, within
         rows = fingerprint(batch, columns).dropDuplicates([partition_by, FINGERPRINT])
         old = _existing(spark, path, rows.schema)
         if old is not None:
-            touched = [r[0] for r in rows.select(partition_by).distinct().collect()]
+            touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
             seen = old.where(F.col(partition_by).isin(touched))
             if within:
-                seen = seen.join(rows.select(partition_by, within).distinct(), [partition_by, within], "left_semi")
+                seen = seen.join(batch.select(partition_by, within).distinct(), [partition_by, within], "left_semi")
             rows = rows.join(seen.select(partition_by, FINGERPRINT), [partition_by, FINGERPRINT], "left_anti")
         order = [partition_by] + ([within] if within else [])
         (

@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shelfmark.schemas import REST_SCHEMA
 from shelfmark.streaming import jobs
+from shelfmark.streaming.sinks import append_distinct
 
 T0 = dt.datetime(2026, 3, 1, 10, 5)
 
@@ -48,6 +51,21 @@ def test_lander_keeps_each_distinct_row_once(spark):
     assert got == [(1, 10), (1, 11), (2, 10)]
 
 
+def test_lander_reads_whole_rows_of_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        read.add(1)
+        return title
+
+    write = append_distinct(str(tmp_path / "landed"), REST_SCHEMA.names, "crawl_id", "page")
+    for batch_id in range(2):
+        rows = [rest_row(i, T0, members=batch_id) for i in range(5)]
+        write(spark.createDataFrame(rows, REST_SCHEMA).withColumn("title", counted("title")), batch_id)
+    assert read.value == 10 and jobs.read_landed_rest(spark, str(tmp_path / "landed")).count() == 10
+
+
 def test_snapshot_ignores_late_older_record(spark):
     newer = rest_row(5, T0 + dt.timedelta(days=1), members=50, title="new")
     older = rest_row(5, T0, members=40, title="old")
