@@ -11,9 +11,10 @@ Gibbs sweeps seat all customers anew, given the tables of the sweep before, and
 predictive probabilities of several seatings are averaged.
 
 Texts are dealt into blocks by a hash. A block counts its words and pairs of words once and gets
-back their corpus counts and probabilities, so that neither has to fit one machine. Pairs
-travel as sorted 64-bit hashes, and their counts return in the same order. The draws that
-seat a pair are hashed from it, so all blocks that meet it see the same tables.
+back their corpus counts and probabilities, so that neither has to fit one machine. Words and
+pairs travel as sorted 64-bit hashes, packed by ranges of these, and what the corpus says of
+them returns in the same order. The draws that seat a pair are hashed from it, so all blocks
+that meet it see the same tables. Tables that no later step reads are deleted on the way.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfmark.llm.tables import stored, written
+from shelfmark.llm.tables import brief_shuffles, written
+from shelfmark.sources.files import delete_folder
 
 END = b"\n"
 ORDER = 6
@@ -39,7 +40,6 @@ DISCOUNT, STRENGTH = 0.5, 1.0
 WORD_DISCOUNT = 0.7
 SWEEPS = 2
 BLOCK_BYTES = 8_000_000
-BLOCK_WORDS = 200_000
 BATCH = 50_000
 
 
@@ -107,20 +107,40 @@ def predict(sequences: np.ndarray, counts: np.ndarray, root: np.ndarray, warm_up
     return total / samples
 
 
-def word_probabilities(words: DataFrame) -> DataFrame:
-    """``word``, ``times`` and ``spelling``, the log10 probability that the spelling restaurants give the word.
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers compressed, the lowest bytes of all first, after how many bytes they take."""
+    raw = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpacked_size(part: bytes) -> int:
+    """How many bytes packed numbers take."""
+    return int.from_bytes(part[:8], "little")
+
+
+def unpacked(parts: pd.Series | list[bytes], kind: type) -> np.ndarray:
+    """The numbers of all ``parts`` in a row."""
+    size = np.dtype(kind).itemsize
+    raw = (np.frombuffer(pa.decompress(p[8:], unpacked_size(p), "zstd", asbytes=True), np.uint8) for p in parts)
+    return np.concatenate([np.zeros(0, kind), *(r.reshape(size, -1).T.copy().view(kind).ravel() for r in raw)])
+
+
+def word_probabilities(words: DataFrame, folder: str) -> DataFrame:
+    """For each bucket of ``words`` their ``id``, ``times`` and ``spelling``, the log10 probability that the spelling restaurants give the word.
 
-    ``words`` has each ``word`` once with its ``times``; they learn from those met at least once.
+    They learn from the words met at least once, whose probabilities sum to ``known``.
+    What the words are spelled with is kept in the new ``folder``.
     """
-    parts = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(1 + words.count() // BLOCK_WORDS)))
 
     def spell(part: pd.DataFrame) -> pd.DataFrame:
-        sequences, owner = spelled(list(map(bytes, part["word"])))
-        found, which = np.unique(sequences, return_inverse=True)
-        times = np.bincount(which, (part["times"].to_numpy() > 0)[owner]).astype(np.int64)
-        return pd.DataFrame({"part": part["part"].iloc[0], "sequence": found, "times": times})
-
-    sequences = stored(parts.groupBy("part").applyInPandas(spell, "part long, sequence long, times long"))
+        listed, met, counts = part["words"].iloc[0], unpacked(part["times"], np.int64) > 0, []
+        for i in range(0, len(listed), BATCH):
+            sequences, owner = spelled(list(listed[i : i + BATCH]))
+            found, which = np.unique(sequences, return_inverse=True)
+            counts.append(pd.DataFrame({"sequence": found, "times": np.bincount(which, met[i:][owner]).astype(np.int64)}))
+        return pd.concat(counts).groupby("sequence", as_index=False).sum().assign(bucket=part["bucket"].iloc[0])
+
+    sequences = written(words.select("bucket", "words", "times").groupBy("bucket").applyInPandas(spell, "bucket long, sequence long, times long"), folder)
     totals = sequences.groupBy("sequence").agg(F.sum("times").alias("times"))
     last, before = F.col("sequence").bitwiseAND(F.lit(255)), F.shiftright("sequence", 8).bitwiseAND(F.lit(255))
     contexts = totals.where("times > 0").groupBy(last.alias("byte")).agg(F.count_distinct(before).alias("n")).collect()  # at most 256 rows
@@ -135,24 +155,16 @@ def word_probabilities(words: DataFrame) -> DataFrame:
     model = totals.withColumn("before", before).groupBy("before").applyInPandas(learn, "sequence long, value double")
 
     def value(part: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        told = told.sort_values("sequence")
-        sequences, owner = spelled(list(map(bytes, part["word"])))
-        each = told["value"].to_numpy()[np.searchsorted(told["sequence"].to_numpy(), sequences)]
-        return part[["word", "times"]].assign(spelling=np.bincount(owner, each, len(part)))
-
-    answers = sequences.select("part", "sequence").join(model, "sequence")
-    return parts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(value, "word binary, times long, spelling double")
+        told, listed, sums = told.sort_values("sequence"), part["words"].iloc[0], []
+        for i in range(0, len(listed), BATCH):
+            sequences, owner = spelled(list(listed[i : i + BATCH]))
+            sums.append(np.bincount(owner, told["value"].to_numpy()[np.searchsorted(told["sequence"].to_numpy(), sequences)]))
+        spelling = np.concatenate(sums)
+        known = (10**spelling)[unpacked(part["times"], np.int64) > 0].sum()
+        return part[["bucket", "id", "times"]].assign(spelling=[packed(spelling)], known=known)
 
-
-def packed(numbers: np.ndarray) -> bytes:
-    """The numbers as bytes, the lowest bytes of all first, which compresses well."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
-
-
-def unpacked(parts: pd.Series, kind: type) -> np.ndarray:
-    """The numbers of all ``parts`` in a row."""
-    size = np.dtype(kind).itemsize
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for p in parts)])
+    answers = sequences.select("bucket", "sequence").join(model, "sequence")
+    return words.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInPandas(value, "bucket long, id binary, times binary, spelling binary, known double")
 
 
 def word_ids(words: list[bytes] | pd.Series) -> np.ndarray:
@@ -213,6 +225,19 @@ def draw_tables(customers: np.ndarray, others: np.ndarray | float, chances: np.n
     return tables
 
 
+def ranges(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that sorted hashes fall into, and where each bucket starts."""
+    return np.unique((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+
+
+def word_totals(asked: pd.DataFrame) -> pd.DataFrame:
+    """The words of a bucket in the order of their hashes, with their corpus counts, how many are known, and their sum."""
+    ids, where, which = np.unique(unpacked(asked["id"], np.uint64), return_index=True, return_inverse=True)
+    times = np.bincount(which, unpacked(asked["times"], np.int64), len(ids)).astype(np.int64)
+    words = pa.concat_arrays([pa.array(w, pa.binary()) for w in asked["words"]]).take(pa.array(where)).to_pylist()
+    return pd.DataFrame({"bucket": asked["bucket"].iloc[:1], "words": [words], "id": [packed(ids)], "times": [packed(times)], "n": times.sum(), "v": (times > 0).sum()})
+
+
 def pair_totals(requests: pd.DataFrame) -> pd.DataFrame:
     """The corpus count of each pair that blocks ask for, doubled, plus one in the first block that learns from it."""
     met = unpacked(requests["met"], np.uint32)
@@ -220,34 +245,89 @@ def pair_totals(requests: pd.DataFrame) -> pd.DataFrame:
     totals = 2 * np.bincount(which, met, len(found)).astype(np.uint64)[which]
     taught = np.nonzero(met)[0]
     totals[taught[np.unique(which[taught], return_index=True)[1]]] += np.uint64(1)
-    ends = np.cumsum([len(p) // 8 for p in requests["pairs"]])
+    ends = np.cumsum([unpacked_size(p) // 8 for p in requests["pairs"]])
     return requests[["block", "bucket"]].assign(totals=[packed(t) for t in np.split(totals, ends[:-1])])
 
 
+def word_answers(requests: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
+    """What the vocabulary says of the words that blocks ask for, in their order."""
+    known = unpacked(vocabulary["id"], np.uint64)
+    places = [np.searchsorted(known, unpacked([ids], np.uint64)) for ids in requests["id"]]
+    told = {c: unpacked(vocabulary[c], kind_of(c)) for c in vocabulary.columns if c not in ("id", "bucket")}
+    return requests[["block", "bucket"]].assign(**{c: [packed(x[at]) for at in places] for c, x in told.items()})
+
+
+def add_tables(vocabulary: pd.DataFrame, seated: pd.DataFrame, sweep: int) -> pd.DataFrame:
+    """The vocabulary with the tables opened in each word's restaurant and those the word sent on, over all blocks."""
+    known = unpacked(vocabulary["id"], np.uint64)
+    at = np.searchsorted(known, unpacked(seated["id"], np.uint64))
+    opened, sent = (np.bincount(at, unpacked(seated[c], np.int64), len(known)).astype(np.int64) for c in ("opened", "sent"))
+    return vocabulary.assign(**{f"opened{sweep}": [packed(opened)], f"sent{sweep}": [packed(sent)], "customers": float(sent.sum())})
+
+
+def kind_of(column: str) -> type:
+    """The type of the numbers in a column of the vocabulary."""
+    return np.float64 if column == "spelling" else np.int64
+
+
+class Top:
+    """The top restaurant after a sweep, whose parent gives unknown words what it spells beyond the known ones."""
+
+    def __init__(self, sweep: int, known: float, others: float, customers: float):
+        self.sweep, self.known, self.others, self.customers, self.all_tables = sweep, known, others, customers, 0.0
+
+    def tables(self, words: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The tables of each word, and its probability in the parent restaurant."""
+        chances = np.where(words["times"] > 0, 10 ** words["spelling"], 1 - self.known)
+        return draw_tables(words[f"sent{self.sweep}"], self.others, chances, words["id"].view(np.uint64) + np.uint64(self.sweep)), chances
+
+    def alone(self, words: dict[str, np.ndarray]) -> np.ndarray:
+        """The probability of each word without context."""
+        tables, chances = self.tables(words)
+        fresh = (STRENGTH + WORD_DISCOUNT * self.all_tables) * chances
+        return (words[f"sent{self.sweep}"] - WORD_DISCOUNT * tables + fresh) / (STRENGTH + self.customers)
+
+
 class Block:
     """A block's tokens, its distinct words with what the corpus says of them, and its distinct pairs of words."""
 
-    def __init__(self, texts: pd.DataFrame, told: pd.DataFrame):
-        asked = told["totals"].notna()
-        self.words = told[~asked].drop_duplicates("at").sort_values("at")
-        self.tokens, self.times = unpacked(texts["tokens"], np.uint32), self.words["times"].to_numpy()
-        before, self.found, self.which = pairs(self.tokens, self.words["id"].to_numpy())
-        totals = unpacked(told[asked].sort_values("at")["totals"], np.uint64).astype(np.int64)
+    def __init__(self, own: pd.DataFrame, told: pd.DataFrame, tops: list[Top]):
+        self.texts, self.asked = own[own["tokens"].notna()], own[own["id"].notna()].sort_values("bucket")
+        self.at = unpacked(self.asked["at"], np.uint32)
+        of_pairs = told["totals"].notna()
+        answers = told[~of_pairs].sort_values("bucket")
+        self.words = {c: self.placed(answers[c], kind_of(c)) for c in told.columns if c not in ("block", "bucket", "totals")}
+        self.words["id"] = self.placed(self.asked["id"], np.int64)
+        self.alone = [top.alone(self.words) for top in tops]
+        self.tokens, self.times = unpacked(self.texts["tokens"], np.uint32), self.words["times"]
+        before, self.found, self.which = pairs(self.tokens, self.words["id"])
+        totals = unpacked(told[of_pairs].sort_values("bucket")["totals"], np.uint64).astype(np.int64)
         self.customers, self.own = totals >> 1, totals & 1
         self.before, self.word = np.zeros((2, len(self.found)), np.int64)
         self.before[self.which], self.word[self.which] = before, self.tokens
 
+    def placed(self, parts: pd.Series, kind: type) -> np.ndarray:
+        """Numbers that came in the order of the words' hashes, in the order of the block's vocabulary."""
+        numbers = np.empty(len(self.at), kind)
+        numbers[self.at] = unpacked(parts, kind)
+        return numbers
+
+    def returned(self, numbers: np.ndarray) -> list[bytes]:
+        """A number for each word of the vocabulary, packed in the order of the words' hashes."""
+        ends = np.cumsum([unpacked_size(ids) // 8 for ids in self.asked["id"]])
+        return [*map(packed, np.split(numbers[self.at].astype(np.int64), ends[:-1]))]
+
     def tables(self, sweep: int, n: int) -> np.ndarray:
         """The tables of each pair in a sweep; the first one starts from what ``n`` tokens suggest."""
         if sweep == 1:
             others, chances = usual_tables(self.times), self.times / max(n, 1)
         else:
-            others, chances = (self.words[f"{c}{sweep - 1}"].to_numpy() for c in ("opened", "alone"))
+            others, chances = self.words[f"opened{sweep - 1}"], self.alone[sweep - 2]
         return draw_tables(self.customers, others[self.before], chances[self.word], self.found + np.uint64(sweep))
 
     def chances(self, sweep: int, n: int) -> np.ndarray:
         """The probability of each pair's second word after its first, as a sweep left the tables."""
-        opened, alone = (self.words[f"{c}{sweep}"].to_numpy() for c in ("opened", "alone"))
+        opened, alone = self.words[f"opened{sweep}"], self.alone[sweep - 1]
         fresh = (STRENGTH + WORD_DISCOUNT * opened[self.before]) * alone[self.word]
         return (self.customers - WORD_DISCOUNT * self.tables(sweep, n) + fresh) / (STRENGTH + self.times[self.before])
 
@@ -268,7 +348,7 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
     rows = docs.select(block.alias("block"), F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"))
 
     kind = rows.schema["key"].dataType.simpleString()
-    shape = f"block long, key {kind}, tokens binary, word binary, at long, id long, times long, bucket long, pairs binary, met binary"
+    shape = f"part string, block long, key {kind}, tokens binary, bucket long, id binary, at binary, words array<binary>, times binary, pairs binary, met binary"
     layout = to_arrow_schema(spark.createDataFrame([], shape).schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,77 +357,81 @@ def score_texts(docs: DataFrame, learn: str, folder: str, key: str = "doc_id", t
         taught = np.repeat(block["learn"].to_numpy(), sizes)
         ids = np.concatenate([word_ids(words[i : i + BATCH].to_pylist()) for i in range(0, len(words), BATCH)])
         _, found, which = pairs(tokens, ids)
-        met = np.bincount(which, taught).astype(np.uint32)
-        buckets, starts = np.unique((found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), return_index=True)
-        per_text = pa.array([*map(packed, np.split(tokens, np.cumsum(sizes)[:-1]))], pa.binary())
-        per_bucket = {name: pa.array([*map(packed, np.split(x, starts[1:]))], pa.binary()) for name, x in (("pairs", found), ("met", met))}
-        for part in (
-            {"key": block["key"], "tokens": per_text},
-            {"word": words, "at": np.arange(len(words)), "id": ids, "times": np.bincount(tokens, taught, len(words)).astype(np.int64)},
-            {"bucket": buckets.astype(np.int64), **per_bucket},
+        met, times = np.bincount(which, taught).astype(np.uint32), np.bincount(tokens, taught, len(words)).astype(np.int64)
+        at = np.argsort(ids.view(np.uint64)).astype(np.uint32)
+        split = lambda numbers, starts: pa.array([*map(packed, np.split(numbers, starts[1:]))], pa.binary())
+        (buckets, starts), (pair_buckets, pair_starts) = (ranges(x, blocks) for x in (ids.view(np.uint64)[at], found))
+        listed = pa.ListArray.from_arrays(pa.array([*starts, len(at)], pa.int32()), words.take(pa.array(at)))
+        of_words = {"bucket": buckets.astype(np.int64), "id": split(ids[at], starts)}
+        for name, part in (
+            ("texts", {"key": block["key"], "tokens": split(tokens, np.cumsum(sizes) - sizes)}),
+            ("texts", {**of_words, "at": split(at, starts)}),
+            ("words", {**of_words, "words": listed, "times": split(times[at], starts)}),
+            ("pairs", {"bucket": pair_buckets.astype(np.int64), "pairs": split(found, pair_starts), "met": split(met, pair_starts)}),
         ):
             size = len(next(iter(part.values())))
-            part["block"] = np.full(size, block["block"][0].as_py())
-            yield from pa.table({f.name: part[f.name] if f.name in part else pa.nulls(size, f.type) for f in layout}).to_batches(BATCH)
-
-    written(rows.groupBy("block").applyInArrow(count, shape), os.path.join(folder, "counts"))
-    texts, counts, asked = (spark.read.schema(shape).parquet(os.path.join(folder, "counts")).where(F.col(c).isNotNull()) for c in ("tokens", "word", "pairs"))
-    texts = texts.select("block", "key", "tokens")
-    words = written(counts.groupBy("word").agg(F.sum("times").alias("times")), os.path.join(folder, "words"))
-    n, v = words.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    identified = pandas_udf(lambda words: pd.Series(word_ids(words)), "long")
-    spellings = written(word_probabilities(words).withColumn("id", identified("word")).drop("word"), os.path.join(folder, "spellings"))
-    known = spellings.where("times > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelling")), F.lit(0.0))).first()[0]
-    answered = asked.select("block", "bucket", "pairs", "met").groupBy("bucket").applyInPandas(pair_totals, "block long, bucket long, totals binary")
-    totals = written(answered, os.path.join(folder, "pairs"))
+            part |= {"part": pa.array([name] * size), "block": np.full(size, block["block"][0].as_py())}
+            whole = pa.table({f.name: part[f.name] if f.name in part else pa.nulls(size, f.type) for f in layout})
+            yield from whole.cast(layout).to_batches(BATCH)
+
+    place = lambda name: os.path.join(folder, name)
+    with brief_shuffles(spark):
+        rows.groupBy("block").applyInArrow(count, shape).write.partitionBy("part").parquet(place("counts"))
+    counts = spark.read.schema(shape).parquet(place("counts"))
+    own = counts.where("part = 'texts'").select("block", "key", "tokens", "bucket", "id", "at")
+    of_pairs = counts.where("part = 'pairs'").select("block", "bucket", "pairs", "met").groupBy("bucket")
+    totals = written(of_pairs.applyInPandas(pair_totals, "block long, bucket long, totals binary"), place("pairs"))
+    delete_folder(spark, place("counts/part=pairs"))
+    of_words = counts.where("part = 'words'").select("bucket", "words", "id", "times").groupBy("bucket")
+    words = written(of_words.applyInPandas(word_totals, "bucket long, words array<binary>, id binary, times binary, n long, v long"), place("words"))
+    delete_folder(spark, place("counts/part=words"))
+    n, v = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "v")]).first()
+    vocabulary = written(word_probabilities(words.drop("n", "v"), place("sequences")), place("words0"))
+    for done in ("words", "sequences"):
+        delete_folder(spark, place(done))
+    summed = lambda rows, column: rows.agg(F.coalesce(F.sum(column), F.lit(0.0))).first()[0]
+    known, tops = summed(vocabulary, "known"), []
+    vocabulary = vocabulary.drop("known")
 
     def told(vocabulary: DataFrame) -> DataFrame:
-        """What each block gets back: a row for each of its words, and the counts of its pairs."""
-        others = [F.lit(0).cast(f.dataType).alias(f.name) for f in vocabulary.schema if f.name != "id"]
-        of_words = counts.select("block", "at", "id").join(vocabulary, "id").select("block", "at", "id", *[c for c in vocabulary.columns if c != "id"], F.lit(None).cast("binary").alias("totals"))
-        return of_words.union(totals.select("block", "bucket", F.lit(0).cast("long"), *others, "totals"))
-
-    def seat_all(vocabulary: DataFrame, sweep: int, top_tables: float | None) -> tuple[DataFrame, float]:
-        """The vocabulary with each word's tables and its chance without context after a sweep, and the tables of the top restaurant."""
-
-        def seat_pairs(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-            block = Block(texts, told)
-            tables, size = block.tables(sweep, n) * block.own, len(block.words)
-            sums = {"id": block.words["id"].to_numpy(), "opened": np.bincount(block.before, tables, size), "sent": np.bincount(block.word, tables, size)}
-            return pd.DataFrame(sums).query("opened > 0 or sent > 0")
-
-        needed = told(vocabulary.select("id", "times", *[c for c in vocabulary.columns if c in (f"opened{sweep - 1}", f"alone{sweep - 1}")]))
-        seated = texts.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(seat_pairs, "id long, opened double, sent double")
-        sums = written(seated.groupBy("id").agg(F.sum("opened").alias(f"opened{sweep}"), F.sum("sent").alias("sent")), os.path.join(folder, f"tables{sweep}"))
-        customers = sums.agg(F.coalesce(F.sum("sent"), F.lit(0.0))).first()[0]
-        others = usual_tables(customers) if top_tables is None else top_tables
-
-        @pandas_udf("double")
-        def seat_words(sent: pd.Series, chances: pd.Series, ids: pd.Series) -> pd.Series:
-            tickets = ids.to_numpy().view(np.uint64) + np.uint64(sweep)
-            return pd.Series(draw_tables(sent.to_numpy().astype(np.int64), others, chances.to_numpy(), tickets).astype(float))
-
-        chance = F.when(F.col("times") > 0, F.pow(F.lit(10.0), "spelling")).otherwise(1 - known)
-        placed = vocabulary.join(sums, "id", "left").fillna(0.0, [f"opened{sweep}", "sent"])
-        placed = written(placed.withColumn("top", seat_words("sent", chance, "id")), os.path.join(folder, f"words{sweep}"))
-        top_tables = placed.agg(F.coalesce(F.sum("top"), F.lit(0.0))).first()[0]
-        alone = (F.col("sent") - WORD_DISCOUNT * F.col("top") + (STRENGTH + WORD_DISCOUNT * top_tables) * chance) / (STRENGTH + customers)
-        return placed.withColumn(f"alone{sweep}", alone).drop("sent", "top"), top_tables
-
-    vocabulary, top_tables = spellings, None
+        """What each block gets back: the vocabulary's columns for its words, and the counts of its pairs."""
+        shape = ", ".join(["block long, bucket long", *(f"{c} binary" for c in vocabulary.columns if c not in ("bucket", "id"))])
+        requests = own.where("id IS NOT NULL").select("block", "bucket", "id").groupBy("bucket")
+        return requests.cogroup(vocabulary.groupBy("bucket")).applyInPandas(word_answers, shape).unionByName(totals, allowMissingColumns=True)
+
     for sweep in range(1, SWEEPS + 1):
-        vocabulary, top_tables = seat_all(vocabulary, sweep, top_tables)
 
-    def score(texts: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        block = Block(texts, told)
+        def seat_pairs(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+            block = Block(own, told, tops)
+            tables, size = block.tables(sweep, n) * block.own, len(block.times)
+            sums = {"opened": np.bincount(block.before, tables, size), "sent": np.bincount(block.word, tables, size)}
+            return block.asked[["bucket", "id"]].assign(**{c: block.returned(x) for c, x in sums.items()})
+
+        add = lambda vocabulary, seated: add_tables(vocabulary, seated, sweep)
+        seated = own.groupBy("block").cogroup(told(vocabulary).groupBy("block")).applyInPandas(seat_pairs, "bucket long, id binary, opened binary, sent binary")
+        shape = ", ".join(["bucket long", *(f"{c} binary" for c in [*vocabulary.columns[1:], f"opened{sweep}", f"sent{sweep}"]), "customers double"])
+        placed = written(vocabulary.groupBy("bucket").cogroup(seated.groupBy("bucket")).applyInPandas(add, shape), place(f"words{sweep}"))
+        delete_folder(spark, place(f"words{sweep - 1}"))
+        vocabulary, customers = placed.drop("customers"), summed(placed, "customers")
+        top = Top(sweep, known, tops[-1].all_tables if tops else usual_tables(customers), customers)
+
+        def top_tables(part: pd.DataFrame) -> pd.DataFrame:
+            words = {c: unpacked(part[c], kind_of(c)) for c in part.columns if c != "bucket"}
+            return pd.DataFrame({"tables": [float(top.tables(words)[0].sum())]})
+
+        top.all_tables = summed(vocabulary.groupBy("bucket").applyInPandas(top_tables, "tables double"), "tables")
+        tops.append(top)
+
+    def score(own: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
+        block = Block(own, told, tops)
         base = np.log10(block.times + 0.1) - math.log10(n + 0.1 * (v + 1))
         model = np.log10(sum(block.chances(sweep, n) for sweep in range(1, SWEEPS + 1)) / SWEEPS)
-        sizes = texts["tokens"].map(len).to_numpy() // 4
+        sizes = block.texts["tokens"].map(unpacked_size).to_numpy() // 4
         each = ((block.times > 0).astype(np.int64)[block.tokens], base[block.tokens], model[block.which])
         sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in each]
-        return pd.DataFrame({"n_tokens": sizes, "n_known": sums[0], "base_score": sums[1], "score": sums[2], "key": texts["key"].to_numpy()})
+        return pd.DataFrame({"n_tokens": sizes, "n_known": sums[0], "base_score": sums[1], "score": sums[2], "key": block.texts["key"].to_numpy()})
 
-    scored = texts.groupBy("block").cogroup(told(vocabulary.drop("spelling")).groupBy("block")).applyInPandas(
+    scored = own.groupBy("block").cogroup(told(vocabulary).groupBy("block")).applyInPandas(
         score, f"n_tokens long, n_known long, base_score double, score double, key {kind}"
     )
     return scored.select(

@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, text string, learn boolean, block long, word string"
 @pytest.mark.parametrize("block", [12_000_000, 2_000], ids=["one block", "many blocks"])
 def test_baseline_equals_its_formula(spark, monkeypatch, scratch_dir, block):
     monkeypatch.setattr(perplexity, "BLOCK_BYTES", block)
-    monkeypatch.setattr(perplexity, "BLOCK_WORDS", block // 400)
+    monkeypatch.setattr(perplexity, "BATCH", block // 400)
     # Made up for the test.
     texts = [None, "", " \t", "The the cat", "a\x0bb ÀÉ", "unmet words", "word " * 20_000, "the cat sat"] * 3
     rows = [(i, t, i % 4 > 0, 1, "w") for i, t in enumerate(texts)] + [(None, "the cat", None, None, None)] * 2
@@ -66,5 +66,14 @@ def test_model_beats_the_baseline_on_held_out_documents(spark, small_dir, scratc
     assert len(got) == 200 and sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_only_tables_that_the_result_reads_stay(spark, scratch_dir):
+    # Made up for the test.
+    rows = [(i, "red apples and green pears", True) for i in range(3)]
+    folder = f"{scratch_dir}/{uuid4()}"
+    scored = perplexity.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn", folder)
+    assert sorted(os.listdir(folder)) == ["counts", "pairs", "words2"]
+    assert [f for f in os.listdir(f"{folder}/counts") if "=" in f] == ["part=texts"] and scored.count() == 3
+
+
 def test_no_rows(spark, scratch_dir):
     assert perplexity.score_texts(spark.createDataFrame([], SCHEMA), "learn", f"{scratch_dir}/{uuid4()}").count() == 0
